@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs: standardization, names, text dates, codes."""
 
 from creditlake.functions.codes import canonical_code, collateral_type_code, trimmed_upper
-from creditlake.functions.dates import business_date_of_file, parse_text_date
+from creditlake.functions.dates import business_date_of_file, parse_text_date, utc_date, utc_hour_start
 from creditlake.functions.names import client_name
 from creditlake.functions.standardize import standardize_strings
 
@@ -13,4 +13,6 @@ __all__ = [
     "parse_text_date",
     "standardize_strings",
     "trimmed_upper",
+    "utc_date",
+    "utc_hour_start",
 ]

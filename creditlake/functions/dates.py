@@ -35,3 +35,15 @@ def business_date_of_file(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     digits = F.regexp_extract(c, r"_([0-9]{8})_[^_]*$", 1)
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+
+
+def utc_date(col: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour_start(col: Column | str) -> Column:
+    """Start of the whole UTC hour holding a timestamp."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
