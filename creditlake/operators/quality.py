@@ -33,6 +33,14 @@ SEVERITIES = ("FAIL", "WARN", "CONTINUE")
 MAX_RULES = 10_000
 
 
+class QualityGateError(RuntimeError):
+    """A gate found a blocking result; ``verdicts`` holds the stored verdict table, if any."""
+
+    def __init__(self, message: str, verdicts: DataFrame | None = None):
+        super().__init__(message)
+        self.verdicts = verdicts
+
+
 @dataclass(frozen=True)
 class Rule:
     """One quality rule; ``rule_id`` is also the evaluation order."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from creditlake.functions import trimmed_upper
 from creditlake.layers.store import save_and_read
 from creditlake.operators.quality import (
+    QualityGateError,
     Rule,
     rule_metrics,
     rules_for,
@@ -32,14 +33,6 @@ from creditlake.workspace import new_work_dir
 _METRIC_COLUMNS = ["rule_id", "dataset", "dimension", "column", "total_count", "invalid_count", "dq_score"]
 
 
-class QualityGateError(RuntimeError):
-    """A gate found a blocking result; ``verdicts`` holds the stored verdict table."""
-
-    def __init__(self, message: str, verdicts: DataFrame | None = None):
-        super().__init__(message)
-        self.verdicts = verdicts
-
-
 def load_rules(p: Prepared) -> list[Rule]:
     return rules_from_table(p.raw("rule_book"))
 
