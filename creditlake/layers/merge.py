@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +39,14 @@ def merge_newest(
     tie_breakers: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Merge ``batch`` into the keyed table at ``path``; older rows never replace newer ones."""
+    """Merge ``batch`` into the keyed table at ``path``; older rows never replace newer ones.
+
+    The bucket count is fixed when the table is created and recorded beside
+    it; later merges use the recorded count whatever they are given, since a
+    key must always land in the same bucket.
+    """
     shared_root(spark)
+    buckets = _bucket_count(spark, path, buckets)
     incoming = batch.withColumn("_bucket", bucket_of(key, buckets))
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
     if not touched:
@@ -58,5 +65,14 @@ def merge_newest(
     )
 
 
+def _bucket_count(spark: SparkSession, path: str, requested: int) -> int:
+    marker = f"{path}/_buckets"
+    try:
+        return int(spark.read.text(marker).first()[0])
+    except AnalysisException:
+        spark.createDataFrame([(str(requested),)], "value string").coalesce(1).write.text(marker)
+        return requested
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("_bucket")

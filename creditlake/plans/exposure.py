@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlake.functions import client_name, parse_text_date, trimmed_upper
+from creditlake.functions import client_name, distinct_key, parse_text_date, trimmed_upper
 from creditlake.functions.codes import collateral_type_code
 from creditlake.operators.exposure import parent_pair_exposure, sums_per_key
 from creditlake.plans import sqltext as q
@@ -227,9 +227,20 @@ ORDER BY total_amount DESC, client_id ASC LIMIT 100
 """
 
 
+def distinct_pledges(p: Prepared) -> DataFrame:
+    """Pledges with exact repeated rows counted once.
+
+    The free-text description takes part in the comparison through its
+    fingerprint, so the de-duplicating shuffle never carries whole descriptions.
+    """
+    raw = p.raw("pledges")
+    keyed = raw.withColumn("description", distinct_key("description"))
+    return keyed.dropDuplicates()
+
+
 def pledge_value_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collateral value per collateral type and currency; exact repeated rows count once."""
-    pledges = Prepared(spark, tables_dir).raw("pledges").distinct()
+    pledges = distinct_pledges(Prepared(spark, tables_dir))
     return pledges.groupBy(
         collateral_type_code("collateral_type").alias("collateral_type"),
         trimmed_upper("currency").alias("currency"),
@@ -254,7 +265,7 @@ def client_collateral_coverage(spark: SparkSession, tables_dir: str) -> DataFram
     """Outstanding balance against pledged collateral per current borrower."""
     p = Prepared(spark, tables_dir)
     balances = sums_per_key(p.current_loans(), "client_id", {"total_balance": "balance"})
-    pledges = p.raw("pledges").distinct().withColumn("client_id", F.upper("client_id"))
+    pledges = distinct_pledges(p).withColumn("client_id", F.upper("client_id"))
     collateral = sums_per_key(pledges, "client_id", {"total_collateral": "value"})
     out = (
         p.current_borrowers().select("client_id")

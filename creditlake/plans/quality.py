@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.functions import trimmed_upper
+from creditlake.functions import distinct_key, trimmed_upper
 from creditlake.layers.store import save_and_read
 from creditlake.operators.quality import (
     QualityGateError,
@@ -391,13 +391,14 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     The table is unpivoted to (column, value) pairs and aggregated twice: first
     per pair (partial aggregation collapses repeats map-side), then per column.
     NULL is one of the values, so it counts once among the distinct values.
+    Long text values travel as fingerprints (``distinct_key``), not whole.
     """
     spark = df.sparkSession
     names = df.columns
     pairs = df.select(
         F.inline(
             F.array(*[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+                F.struct(F.lit(c).alias("column_name"), distinct_key(F.col(f"`{c}`").cast("string")).alias("value"))
                 for c in names
             ])
         )
