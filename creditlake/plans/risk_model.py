@@ -12,7 +12,7 @@ so it scales with the loan book.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions import parse_text_date, trimmed_upper
 from creditlake.plans.prepared import Prepared
-from creditlake.workspace import shared_root
+from creditlake.workspace import new_work_dir, shared_root
 
 # Status values that mark a loan as in trouble, and those that mark it as sound.
 BAD_STATUSES = ("DELAYED", "DEFAULTED", "IN ARREARS")
@@ -72,8 +72,12 @@ def delinquency_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_root(spark)
     rows = rows.checkpoint(eager=True)
     train, test = rows.filter(~F.col("is_test")), rows.filter("is_test")
-    model = delinquency_pipeline().fit(train)
-    scored = model.transform(test)
+    fitted = delinquency_pipeline().fit(train)
+    # The model is kept beside the run's other outputs and scored from the stored
+    # copy, which carries only the fitted parameters (no training summary).
+    path = f"{new_work_dir(spark, 'delinquency-model')}/model"
+    fitted.write().save(path)
+    scored = PipelineModel.load(path).transform(test)
     return scored.select(
         "credit_id", F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("score"),
