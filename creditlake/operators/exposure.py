@@ -10,6 +10,7 @@ shuffle, so the join sees at most one row per client on each side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,3 +51,55 @@ def parent_pair_exposure(
     return out.select(
         *group_cols, *[scaled(F.col(f"_{name}"), F.col("_k")).alias(name) for _, _, name in children]
     )
+
+
+@dataclass(frozen=True)
+class GoldMetric:
+    """One configured Gold metric: ``agg`` of ``column`` of child ``table``, named ``name``.
+
+    Each metric names its own table, so it is computed on that child alone
+    (summed per key first) and never multiplied by another child's fan-out.
+    """
+
+    name: str
+    table: str
+    column: str
+    agg: str = "sum"
+
+
+_CHILD_AGGS = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+
+
+def gold_metrics(
+    parents: DataFrame,
+    key: str,
+    group_cols: Sequence[str],
+    metrics: Sequence[GoldMetric],
+    tables: dict[str, DataFrame],
+) -> DataFrame:
+    """Configured metrics over a parent and its children, joined on ``key``.
+
+    ``sum`` and ``count`` follow the pair semantics of a left join (a parent
+    group of ``k`` rows counts every child row ``k`` times); ``min`` and ``max``
+    are unaffected by repetition.  Results are NULL where no child value matches
+    (``count`` gives 0).
+    """
+    for m in metrics:
+        if m.agg not in _CHILD_AGGS:
+            raise ValueError(f"metric {m.name}: unknown aggregate {m.agg!r}")
+        if m.table not in tables:
+            raise ValueError(f"metric {m.name}: table {m.table!r} not given")
+    out = parents.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_k"))
+    for i, m in enumerate(metrics):
+        child = tables[m.table].filter(F.col(key).isNotNull())
+        per_key = child.groupBy(key).agg(_CHILD_AGGS[m.agg](F.col(m.column)).alias(f"_m{i}"))
+        out = out.join(per_key, key, "left")
+    values = []
+    for i, m in enumerate(metrics):
+        v = F.col(f"_m{i}")
+        if m.agg == "sum":
+            v = scaled(v, F.col("_k"))
+        elif m.agg == "count":
+            v = (F.coalesce(v, F.lit(0)) * F.col("_k")).cast("bigint")
+        values.append(v.alias(m.name))
+    return out.select(*group_cols, *values)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions import client_name, distinct_key, parse_text_date, trimmed_upper
 from creditlake.functions.codes import collateral_type_code
-from creditlake.operators.exposure import parent_pair_exposure, sums_per_key
+from creditlake.operators.exposure import GoldMetric, gold_metrics, parent_pair_exposure, sums_per_key
 from creditlake.plans import sqltext as q
 from creditlake.plans.prepared import Prepared
 
@@ -44,17 +44,19 @@ GROUP BY 1, 2
 """
 
 
+# The configured Gold metrics of the risk pipeline: each names its child table.
+RISK_GOLD_METRICS = (
+    GoldMetric("total_credit_exposure", "loans", "amount"),
+    GoldMetric("total_collateral", "pledges", "value"),
+)
+
+
 def client_exposure_and_collateral(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit exposure and pledged collateral per client, neither child inflating the other."""
     p = Prepared(spark, tables_dir)
     parents = p.standardized("borrowers").select("client_id", client_name().alias("client_name"))
-    return parent_pair_exposure(
-        parents, "client_id", ["client_id", "client_name"],
-        [
-            (p.standardized("loans"), "amount", "total_credit_exposure"),
-            (p.standardized("pledges"), "value", "total_collateral"),
-        ],
-    )
+    children = {name: p.standardized(name) for name in ("loans", "pledges")}
+    return gold_metrics(parents, "client_id", ["client_id", "client_name"], RISK_GOLD_METRICS, children)
 
 
 CLIENT_EXPOSURE_AND_COLLATERAL_SQL = f"""

@@ -102,3 +102,21 @@ def test_coverage_is_null_for_zero_balance(spark):
         "cov", F.when(F.col("total") != 0, F.lit(1.0) / F.col("total").cast("double"))
     )
     assert out.first()["cov"] is None
+
+
+def test_configured_metrics_follow_pair_semantics(spark):
+    from creditlake.operators.exposure import GoldMetric, gold_metrics
+
+    # Made-up clients with a repeated parent row and children of both kinds.
+    parents = spark.createDataFrame([("K1", "A"), ("K1", "A"), ("K2", "B")], "client_id string, client_name string")
+    loans = spark.createDataFrame([("K1", 10), ("K1", 5), ("K9", 1)], "client_id string, amount int")
+    pledges = spark.createDataFrame([("K1", 3), ("K2", 4), ("K2", 8)], "client_id string, value int")
+    metrics = [GoldMetric("exposure", "loans", "amount"), GoldMetric("n_pledges", "pledges", "value", "count"),
+               GoldMetric("top_pledge", "pledges", "value", "max")]
+    out = gold_metrics(parents, "client_id", ["client_id", "client_name"], metrics,
+                       {"loans": loans, "pledges": pledges})
+    got = {r.client_id: (r.exposure, r.n_pledges, r.top_pledge) for r in out.collect()}
+    assert got == {"K1": (30, 2, 3), "K2": (None, 2, 8)}
+    with pytest.raises(ValueError):
+        gold_metrics(parents, "client_id", ["client_id"], [GoldMetric("x", "loans", "amount", "median")],
+                     {"loans": loans})
