@@ -152,19 +152,26 @@ FROM joined GROUP BY 1
 
 
 def exposure_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current exposure per (country, client_type), with country subtotals and a total."""
+    """Current exposure per (country, client_type), with country subtotals and a total.
+
+    Detail and country levels come from one ``rollup``; the total comes from a
+    global aggregate, which (unlike a rollup) still yields its row when the book
+    is empty.  Both read the same book, whose shuffles Spark computes once.
+    """
     book = _current_borrower_book(Prepared(spark, tables_dir)).select(
         trimmed_upper("country").alias("country"),
         trimmed_upper("client_type").alias("client_type"),
         "loan_count", "total_amount",
     )
-    rolled = book.rollup("country", "client_type").agg(
-        F.grouping_id().alias("_gid"),
-        F.sum("loan_count").cast("bigint").alias("loans"),
-        F.sum("total_amount").alias("total_amount"),
+    sums = [F.sum("loan_count").cast("bigint").alias("loans"), F.sum("total_amount").alias("total_amount")]
+    rolled = book.rollup("country", "client_type").agg(F.grouping_id().alias("_gid"), *sums).filter("_gid < 3")
+    level = F.when(F.col("_gid") == 0, "detail").otherwise("country")
+    levels = rolled.select(level.alias("level"), "country", "client_type", "loans", "total_amount")
+    total = book.agg(*sums).select(
+        F.lit("total").alias("level"), F.lit(None).cast("string").alias("country"),
+        F.lit(None).cast("string").alias("client_type"), "loans", "total_amount",
     )
-    level = F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 1, "country").otherwise("total")
-    return rolled.select(level.alias("level"), "country", "client_type", "loans", "total_amount")
+    return levels.unionByName(total)
 
 
 EXPOSURE_ROLLUP_SQL = f"""
