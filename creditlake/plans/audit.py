@@ -242,3 +242,43 @@ SELECT dataset, rule, column_name, run_id, execution_ts,
        dq_score - lag(dq_score) OVER w AS delta
 FROM h WINDOW w AS (PARTITION BY dataset, rule, column_name ORDER BY execution_ts, run_id)
 """
+
+
+def rule_threshold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each rule's threshold moved across past runs, against the rule book in force.
+
+    Stored results keep the threshold of their time.  One row per (dataset,
+    rule, column_name) seen in the history or the rule book: the distinct
+    thresholds used, the first and last execution time, the threshold of the
+    latest stored result, the current rule-book threshold, and whether they
+    differ.  A series holds one row per run, so grouping it stays small.
+    """
+    p = Prepared(spark, tables_dir)
+    history = p.raw("check_history").groupBy("dataset", "rule", "column_name").agg(
+        F.sort_array(F.collect_set("threshold")).alias("thresholds_used"),
+        F.min("execution_ts").alias("first_seen"),
+        F.max("execution_ts").alias("last_seen"),
+        F.max_by("threshold", F.struct("execution_ts", "threshold")).alias("last_threshold"),
+    )
+    book = p.raw("rule_book").select(
+        "dataset", "rule", "column_name", F.col("threshold").alias("current_threshold")
+    )
+    out = history.join(book, ["dataset", "rule", "column_name"], "full")
+    changed = ~F.col("last_threshold").eqNullSafe(F.col("current_threshold"))
+    return out.select(
+        "dataset", "rule", "column_name", "thresholds_used", "first_seen", "last_seen",
+        "last_threshold", "current_threshold", changed.alias("changed"),
+    )
+
+
+RULE_THRESHOLD_HISTORY_SQL = """
+WITH h AS (SELECT dataset, rule, column_name, list_sort(list(DISTINCT threshold)) AS thresholds_used,
+                  min(execution_ts) AS first_seen, max(execution_ts) AS last_seen,
+                  arg_max(threshold, (execution_ts, threshold)) AS last_threshold
+           FROM check_history GROUP BY 1, 2, 3),
+b AS (SELECT dataset, rule, column_name, threshold AS current_threshold FROM rule_book)
+SELECT coalesce(h.dataset, b.dataset) AS dataset, coalesce(h.rule, b.rule) AS rule,
+       coalesce(h.column_name, b.column_name) AS column_name, h.thresholds_used, h.first_seen, h.last_seen,
+       h.last_threshold, b.current_threshold, h.last_threshold IS DISTINCT FROM b.current_threshold AS changed
+FROM h FULL JOIN b ON h.dataset = b.dataset AND h.rule = b.rule AND h.column_name = b.column_name
+"""

@@ -130,3 +130,14 @@ def test_quarantine_tables_hold_every_row_once(spark, sf001):
     loans = spark.read.parquet(f"{sf001}/loans.parquet")
     assert out.count() == loans.count()
     assert out.filter("quarantined <> (size(broken_rules) > 0)").count() == 0
+
+
+def test_added_reports_match_sql(spark, sf001):
+    assert_matches(groups.large_exposures(spark, sf001), sf001, groups.LARGE_EXPOSURES_SQL)
+    assert_matches(audit.rule_threshold_history(spark, sf001), sf001, audit.RULE_THRESHOLD_HISTORY_SQL)
+
+
+def test_large_exposures_shares_add_up(spark, sf001):
+    rows = groups.large_exposures(spark, sf001, share=0.0).collect()
+    assert abs(sum(r.book_share for r in rows) - 1.0) < 1e-9
+    assert {r.kind for r in rows} <= {"client", "group"}
