@@ -138,6 +138,6 @@ def test_added_reports_match_sql(spark, sf001):
 
 
 def test_large_exposures_shares_add_up(spark, sf001):
-    rows = groups.large_exposures(spark, sf001, share=0.0).collect()
+    rows = groups.large_exposures(spark, sf001, share=float("-inf")).collect()
     assert abs(sum(r.book_share for r in rows) - 1.0) < 1e-9
     assert {r.kind for r in rows} <= {"client", "group"}
