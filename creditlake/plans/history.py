@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlake.functions import standardize_strings
+from creditlake.functions import business_date_of_file
 from creditlake.layers.merge import merge_newest, read_keyed
 from creditlake.layers.store import layer_path, read_stored, write_table
 from creditlake.operators.latest import LOAN_TIE_BREAKERS
@@ -140,18 +140,27 @@ FROM g
 """
 
 
-def extract_batches(loans_std: DataFrame) -> list[DataFrame]:
-    """Loans extracts grouped by business quarter of their file, newest quarter first.
+def business_quarter(extract_file: str = "extract_file") -> Column:
+    """``yyyyQn`` of the business date in an extract file name (NULL when unreadable)."""
+    day = business_date_of_file(extract_file)
+    return F.concat(F.year(day).cast("string"), F.lit("Q"), F.quarter(day).cast("string"))
 
-    Each group holds whole extracts; merging a group equals merging its
-    extracts one after another because the newest row of a key always wins.
+
+def staged_extract_batches(spark: SparkSession, loans_std: DataFrame, staging: str) -> list[DataFrame]:
+    """Stage the extracts once, partitioned by business quarter; return one batch per quarter.
+
+    Each batch holds whole extracts and is read back with partition pruning, so
+    the merge loop never rescans the whole extract.  Merging a quarter equals
+    merging its extracts one after another because the newest row of a key
+    always wins.  Batches come newest quarter first, so late files are merged
+    after newer ones.
     """
-    quarter = F.substring(F.regexp_extract("extract_file", r"_([0-9]{6})[0-9]{2}_[^_]*$", 1), 1, 6)
-    tagged = loans_std.withColumn("_q", F.concat(F.substring(quarter, 1, 4), F.lit("Q"),
-                                                 F.ceil(F.substring(quarter, 5, 2).cast("int") / 3).cast("string")))
-    labels = sorted((r[0] for r in tagged.select("_q").distinct().collect()), key=lambda x: (x is None, x),
-                    reverse=True)
-    return [tagged.filter(F.col("_q").eqNullSafe(F.lit(label))).drop("_q") for label in labels]
+    loans_std.withColumn("_quarter", F.coalesce(business_quarter(), F.lit("unknown"))).write.partitionBy(
+        "_quarter"
+    ).parquet(staging)
+    staged = spark.read.parquet(staging)
+    labels = sorted((r[0] for r in staged.select("_quarter").distinct().collect()), reverse=True)
+    return [staged.filter(F.col("_quarter") == label).drop("_quarter") for label in labels]
 
 
 def upsert_loans_silver(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
@@ -161,8 +170,9 @@ def upsert_loans_silver(spark: SparkSession, tables_dir: str, table_path: str |
     the end, so late files and reruns are exercised on every run.
     """
     loans = Prepared(spark, tables_dir).standardized("loans")
-    path = table_path or f"{new_work_dir(spark, 'silver-loans-upsert')}/loans"
-    batches = extract_batches(loans)
+    base = new_work_dir(spark, "silver-loans-upsert")
+    path = table_path or f"{base}/loans"
+    batches = staged_extract_batches(spark, loans, f"{base}/staged")
     for batch in [*batches, *batches[-1:]]:
         merge_newest(spark, path, batch, "credit_id", ["extract_file", "extract_ts"], LOAN_TIE_BREAKERS)
     return read_keyed(spark, path).select(*LOANS.names)
