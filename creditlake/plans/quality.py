@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlake.functions import distinct_key, trimmed_upper
 from creditlake.layers.store import save_and_read
@@ -395,11 +396,19 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """
     spark = df.sparkSession
     names = df.columns
+
+    def as_text(field: T.StructField) -> Column:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.TimestampType):
+            # Instants as epoch microseconds: local text can repeat an hour at a DST change.
+            return F.unix_micros(c).cast("string")
+        return distinct_key(c.cast("string"))
+
     pairs = df.select(
         F.inline(
             F.array(*[
-                F.struct(F.lit(c).alias("column_name"), distinct_key(F.col(f"`{c}`").cast("string")).alias("value"))
-                for c in names
+                F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value"))
+                for f in df.schema.fields
             ])
         )
     )

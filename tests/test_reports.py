@@ -141,3 +141,19 @@ def test_large_exposures_shares_add_up(spark, sf001):
     rows = groups.large_exposures(spark, sf001, share=float("-inf")).collect()
     assert abs(sum(r.book_share for r in rows) - 1.0) < 1e-9
     assert {r.kind for r in rows} <= {"client", "group"}
+
+
+def test_history_refresh_rebuilds_only_touched_clients(spark, sf001, tmp_path):
+    from creditlake.functions import standardize_strings
+
+    rows = standardize_strings(spark.read.parquet(f"{sf001}/borrowers.parquet"))
+    cut = F.lit(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp")
+    early, late = rows.filter(F.col("extract_ts") < cut), rows.filter(F.col("extract_ts") >= cut)
+    path = str(tmp_path / "history")
+    history.history_versions(early).withColumn("_bucket", F.pmod(F.xxhash64("client_id"), F.lit(64))).write.partitionBy(
+        "_bucket").parquet(path)
+    history.refresh_history_buckets(spark, path, rows, late)
+    expected = history.history_versions(rows)
+    got = spark.read.parquet(path).drop("_bucket").select(*expected.columns)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
