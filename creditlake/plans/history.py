@@ -163,18 +163,22 @@ def staged_extract_batches(spark: SparkSession, loans_std: DataFrame, staging: s
     return [staged.filter(F.col("_quarter") == label).drop("_quarter") for label in labels]
 
 
-def upsert_loans_silver(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+def upsert_loans_silver(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Merge the loan extracts into a keyed Silver loans table, newest row per credit_id.
 
     Batches are merged newest first, and the oldest batch is merged again at
-    the end, so late files and reruns are exercised on every run.
+    the end, so late files and reruns are exercised on every run.  A new table
+    gets one bucket per core of the cluster unless ``buckets`` is given.
     """
+    buckets = buckets or max(8, spark.sparkContext.defaultParallelism)
     loans = Prepared(spark, tables_dir).standardized("loans")
     base = new_work_dir(spark, "silver-loans-upsert")
     path = table_path or f"{base}/loans"
     batches = staged_extract_batches(spark, loans, f"{base}/staged")
     for batch in [*batches, *batches[-1:]]:
-        merge_newest(spark, path, batch, "credit_id", ["extract_file", "extract_ts"], LOAN_TIE_BREAKERS)
+        merge_newest(spark, path, batch, "credit_id", ["extract_file", "extract_ts"], LOAN_TIE_BREAKERS, buckets)
     return read_keyed(spark, path).select(*LOANS.names)
 
 
