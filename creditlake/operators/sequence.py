@@ -6,7 +6,8 @@ Here each key's rows are split into buckets that follow the order (for time
 series, whole hours).  Rows find their predecessor inside their bucket with a
 window over ``(key, bucket)``; the first row of a bucket takes the last row of
 the nearest earlier bucket of the same key, found from a per-bucket summary of
-one row per ``(key, bucket)``.
+one row per ``(key, bucket)`` (a partial aggregate, so a hot bucket is
+collapsed map-side) joined back on ``(key, bucket)``.
 """
 
 from __future__ import annotations
@@ -32,20 +33,23 @@ def with_previous(
     key gets NULLs.
     """
     b = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    b = b.withColumn("_pos", F.row_number().over(w))
-    for c in carry:
-        b = b.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    last = b.groupBy(key, "_bucket").agg(F.max(F.struct(*order, *carry)).alias("_last"))
+    summary = F.struct(
+        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+        *[F.col(c).alias(f"_c{j}") for j, c in enumerate(carry)],
+    )
+    last = b.groupBy(key, "_bucket").agg(F.max(summary).alias("_last"))
     wb = Window.partitionBy(key).orderBy("_bucket")
     last = last.select(key, "_bucket", F.lag("_last").over(wb).alias("_prev_last"))
-    firsts = b.filter(F.col("_pos") == 1).join(last, [key, "_bucket"], "left")
-    rest = b.filter(F.col("_pos") > 1).withColumn("_prev_last", F.lit(None).cast(last.schema["_prev_last"].dataType))
-    joined = firsts.unionByName(rest)
-    out = joined
+    w = Window.partitionBy(key, "_bucket").orderBy(*order)
+    ordered = b.withColumn("_pos", F.row_number().over(w))
     for c in carry:
+        ordered = ordered.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    # The windowed rows are already hash-partitioned by (key, bucket); joining the
+    # one-row-per-bucket summary on the same columns moves only the summary.
+    out = ordered.join(last, [key, "_bucket"], "left")
+    for j, c in enumerate(carry):
         out = out.withColumn(
             f"{prefix}{c}",
-            F.when(F.col("_pos") == 1, F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}")),
+            F.when(F.col("_pos") == 1, F.col(f"_prev_last._c{j}")).otherwise(F.col(f"_lag_{c}")),
         )
     return out.drop("_bucket", "_pos", "_prev_last", *[f"_lag_{c}" for c in carry])

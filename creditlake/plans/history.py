@@ -11,6 +11,7 @@ from creditlake.functions import business_date_of_file
 from creditlake.layers.merge import merge_newest, read_keyed
 from creditlake.layers.store import layer_path, read_stored, write_table
 from creditlake.operators.latest import LOAN_TIE_BREAKERS
+from creditlake.operators.sequence import with_previous
 from creditlake.operators.quality import Rule, rules_for
 from creditlake.plans import sqltext as q
 from creditlake.plans.prepared import Prepared
@@ -23,19 +24,33 @@ def _same(a: str, b: str) -> Column:
     return F.col(a).eqNullSafe(F.col(b))
 
 
+def extract_month(extract_file: str = "extract_file") -> Column:
+    """Business month of an extract file, a bucket that follows the order of file names.
+
+    Extract names sort by business date, so the month of that date never
+    decreases along the name order; names without a readable date sort first.
+    """
+    day = business_date_of_file(extract_file)
+    return F.coalesce(F.trunc(day, "month"), F.lit("0001-01-01").cast("date"))
+
+
 def loan_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and balance changes of each loan between consecutive extracts."""
+    """Status and balance changes of each loan between consecutive extracts.
+
+    The predecessor of a row is found per (credit_id, business month) with a
+    bucket summary for month boundaries, so even a loan carried by a very large
+    share of the rows is never sorted in one task.
+    """
     loans = Prepared(spark, tables_dir).standardized("loans").withColumn("status", F.trim("status")).distinct()
     rest = [c for c in LOANS.names if c not in ("credit_id", "extract_file", "extract_ts")]
-    w = Window.partitionBy("credit_id").orderBy("extract_file", "extract_ts", *rest)
-    ordered = loans.select(
-        "credit_id", "extract_ts", "status", "balance",
-        F.lag("status").over(w).alias("old_status"),
-        F.lag("balance").over(w).alias("old_balance"),
-        F.row_number().over(w).alias("_pos"),
+    ordered = with_previous(
+        loans.select("credit_id", "extract_file", "extract_ts", *rest, F.lit(True).alias("_present")),
+        "credit_id", ["extract_file", "extract_ts", *rest], ["status", "balance", "_present"], extract_month(),
+        prefix="old_",
     )
+    has_previous = F.col("old__present").isNotNull()
     changed = ~_same("status", "old_status") | ~_same("balance", "old_balance")
-    return ordered.filter((F.col("_pos") > 1) & changed).select(
+    return ordered.filter(has_previous & changed).select(
         "credit_id", "extract_ts", "old_status", F.col("status").alias("new_status"),
         "old_balance", F.col("balance").alias("new_balance"),
     )

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from creditlake.functions import standardize_strings
-from creditlake.operators.quality import Rule, rule_metrics, score_datasets, status_expr, with_status
+from creditlake.operators.quality import Rule, rule_metrics, status_expr, with_status
 from creditlake.plans import quality
 
 from .oracle import assert_matches
