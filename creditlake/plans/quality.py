@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -386,58 +387,60 @@ WHERE dq_score >= CASE dimension WHEN 'COMPLETENESS' THEN 0.99 WHEN 'UNIQUENESS'
 """
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Row, NULL and distinct counts of every column of ``df`` (values as stored).
+def _as_text(field: T.StructField) -> Column:
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.TimestampType):
+        # Instants as epoch microseconds: local text can repeat an hour at a DST change.
+        return F.unix_micros(c).cast("string")
+    return distinct_key(c.cast("string"))
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Row, NULL and distinct counts of every column of every table (values as stored).
 
-    The table is unpivoted to (column, value) pairs and aggregated twice: first
-    per pair (partial aggregation collapses repeats map-side), then per column.
-    NULL is one of the values, so it counts once among the distinct values.
-    Long text values travel as fingerprints (``distinct_key``), not whole.
+    All tables are unpivoted into one stream of (table, column, value) and
+    aggregated twice: first per value (partial aggregation collapses repeats
+    map-side), then per column.  NULL is one of the values, so it counts once
+    among the distinct values.  Long text travels as a fingerprint
+    (``distinct_key``), not whole.  A zero-count row per column from the schema
+    keeps columns of empty tables in the result.
     """
-    spark = df.sparkSession
-    names = df.columns
-
-    def as_text(field: T.StructField) -> Column:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, T.TimestampType):
-            # Instants as epoch microseconds: local text can repeat an hour at a DST change.
-            return F.unix_micros(c).cast("string")
-        return distinct_key(c.cast("string"))
-
-    pairs = df.select(
-        F.inline(
-            F.array(*[
-                F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value"))
-                for f in df.schema.fields
-            ])
-        )
+    parts = [
+        df.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), _as_text(f).alias("value"))
+            for f in df.schema.fields
+        ])))
+        for name, df in tables.items()
+    ]
+    pairs = reduce(DataFrame.unionByName, parts)
+    per_value = pairs.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    spark = parts[0].sparkSession
+    catalog = spark.createDataFrame(
+        [(name, c, None, 0) for name, df in tables.items() for c in df.columns],
+        "table_name string, column_name string, value string, n bigint",
     )
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy("column_name").agg(
-        F.sum("n").alias("total_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-        F.count(F.lit(1)).alias("distinct_count"),
+    per_column = per_value.unionByName(catalog).groupBy("table_name", "column_name").agg(
+        F.sum("n").cast("bigint").alias("total_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.count_if(F.col("n") > 0).alias("distinct_count"),
     )
-    catalog = spark.createDataFrame([(i, c) for i, c in enumerate(names)], "ordinal int, column_name string")
-    total = F.coalesce(F.col("total_count"), F.lit(0)).cast("bigint")
-    nulls = F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint")
-    distinct = F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint")
-    return catalog.join(per_column, "column_name", "left").select(
-        F.lit(table_name).alias("table_name"), "column_name",
-        total.alias("total_count"), nulls.alias("null_count"), distinct.alias("distinct_count"),
+    total, nulls, distinct = F.col("total_count"), F.col("null_count"), F.col("distinct_count")
+    return per_column.select(
+        "table_name", "column_name", "total_count", "null_count", "distinct_count",
         F.when(total == 0, 1.0).otherwise(1.0 - nulls.cast("double") / total.cast("double")).alias("completeness"),
         F.when(total == 0, 1.0).otherwise(distinct.cast("double") / total.cast("double")).alias("uniqueness"),
     )
 
 
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Profile of one table's columns (see ``profile_tables``)."""
+    return profile_tables({table_name: df})
+
+
 def dq_profile_all_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile every column of the four source tables."""
+    """Profile every column of the four source tables in one pass over each."""
     p = Prepared(spark, tables_dir)
-    out = None
-    for name in SOURCE_DATASETS:
-        prof = column_profile(p.raw(name), name)
-        out = prof if out is None else out.unionByName(prof)
-    return out
+    return profile_tables({name: p.raw(name) for name in SOURCE_DATASETS})
 
 
 def dq_scores_by_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
