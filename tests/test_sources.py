@@ -58,7 +58,8 @@ def test_formats_round_trip(spark, tmp_path):
     df = spark.createDataFrame(
         [("P1", "a", decimal.Decimal("1.25"), dt.datetime(2024, 1, 2, 3, 4, 5, 654321))], SCHEMA
     )
-    for fmt, options in (("parquet", {}), ("orc", {}), ("json", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})):
+    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    for fmt, options in (("parquet", {}), ("orc", {}), ("json", micros), ("xml", {**micros, "rowTag": "quote"})):
         path = str(tmp_path / fmt)
         df.write.format(fmt).options(**options).save(path)
         assert read_files(spark, path, fmt, SCHEMA, options).collect() == df.collect()
