@@ -161,3 +161,19 @@ def test_not_null_gate_counts_and_raises(spark):
     assert silver.enforce_not_null(df.filter("c1 is not null and c2 is not null"), "t", ["c1", "c2"]) == 1
     with pytest.raises(QualityGateError, match="dataset t, column c1"):
         silver.enforce_not_null(df, "t", ["c1", "c2"])
+
+
+def test_not_null_gate_stops_a_run_whose_rules_pass(spark, tmp_path, rules):
+    # Made-up extract: the small borrowers table plus one row without a client id.
+    tables = tmp_path / "tables"
+    borrowers = read_table(spark, SMALL, "borrowers")
+    extra = spark.createDataFrame([(None,) + tuple(borrowers.first())[1:]], borrowers.schema)
+    borrowers.unionByName(extra).write.parquet(str(tables / "borrowers.parquet"))
+    specs = {**sources(), "borrowers": SourceSpec(str(tables / "borrowers.parquet"))}
+    ctx = ctx_at(tmp_path)
+    with pytest.raises(QualityGateError, match="not-null gate failed: dataset borrowers, column client_id"):
+        run(spark, ctx, specs, rules)
+    stored = spark.read.parquet(ctx.results_path)
+    assert stored.filter("rule_id < 0").count() == 0
+    assert stored.filter("status = 'FAIL'").count() == 0
+    assert not os.path.exists(ctx.path("silver", "borrowers"))
