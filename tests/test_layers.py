@@ -177,3 +177,51 @@ def test_not_null_gate_stops_a_run_whose_rules_pass(spark, tmp_path, rules):
     assert stored.filter("rule_id < 0").count() == 0
     assert stored.filter("status = 'FAIL'").count() == 0
     assert not os.path.exists(ctx.path("silver", "borrowers"))
+
+
+def test_run_with_configured_gold_metrics(spark, tmp_path, rules):
+    from creditlake.operators.exposure import GoldMetric
+    from creditlake.plans.exposure import client_exposure_and_collateral
+
+    metrics = [GoldMetric("total_credit_exposure", "loans", "amount"), GoldMetric("total_collateral", "pledges", "value")]
+    gold = run(spark, ctx_at(tmp_path), sources(), rules, metrics=metrics)
+    expected = client_exposure_and_collateral(spark, SMALL)
+    assert sorted(gold.drop("_gold_ts").collect()) == sorted(expected.collect())
+
+
+def test_bronze_reads_workbook_folders(spark, tmp_path):
+    import io
+    import zipfile
+
+    # A made-up one-row workbook with inline strings (one cell per declared column).
+    from creditlake.schemas import PLEDGES
+
+    cells = "".join(
+        f'<c r="{chr(65 + i)}1" t="inlineStr"><is><t>{name}</t></is></c>' for i, name in enumerate(PLEDGES.names)
+    )
+    values = "".join(
+        f'<c r="{chr(65 + i)}2" t="inlineStr"><is><t>{v}</t></is></c>'
+        for i, v in enumerate(["COL1", "C1", "car", "1.50", "EUR", "d", "01-01-2024", "AR1", "raw/p.xlsx"])
+    )
+    sheet = (f'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+             f'<row r="1">{cells}</row><row r="2">{values}</row></sheetData></worksheet>')
+    parts = {
+        "xl/workbook.xml": '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+        'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+        '<sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="x"/></Relationships>',
+        "xl/worksheets/sheet1.xml": sheet,
+    }
+    folder = tmp_path / "books"
+    folder.mkdir()
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    (folder / "p.xlsx").write_bytes(buf.getvalue())
+    batch, record = bronze.ingest(spark, ctx_at(tmp_path), "pledges", str(folder), fmt="xlsx")
+    row = batch.first()
+    assert record.output_row_count == 1
+    assert (row.collateral_id, row.value, row.extract_ts) == ("COL1", __import__("decimal").Decimal("1.50"), None)
+    assert row._source_file.endswith("p.xlsx") and row._dataset_name == "pledges"
