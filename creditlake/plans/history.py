@@ -81,9 +81,9 @@ def history_versions(borrowers_std: DataFrame) -> DataFrame:
     """Versions of every client: a new one whenever a business value changes.
 
     Rows of a client are ordered by extract file (business date), arrival and
-    the business values; consecutive equal rows form one version.  A client
-    holds only the versions its extracts delivered, so the per-client window
-    stays small.
+    the business values; consecutive equal rows form one version.  A client has
+    at most one row per delivered extract (plus exact copies), so the rows of
+    one window partition grow with the number of extracts, not with the data.
     """
     w = Window.partitionBy("client_id").orderBy("extract_file", "extract_ts", *BORROWER_BUSINESS)
     lagged = borrowers_std.select(
