@@ -398,20 +398,18 @@ def _as_text(field: T.StructField) -> Column:
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row, NULL and distinct counts of every column of every table (values as stored).
 
-    All tables are unpivoted into one stream of (table, column, value) and
-    aggregated twice: first per value (partial aggregation collapses repeats
+    All tables are unpivoted (an ``Expand``, code-generated) into one stream of
+    (table, column, value) and aggregated twice: first per value (partial aggregation collapses repeats
     map-side), then per column.  NULL is one of the values, so it counts once
     among the distinct values.  Long text travels as a fingerprint
     (``distinct_key``), not whole.  A zero-count row per column from the schema
     keeps columns of empty tables in the result.
     """
-    parts = [
-        df.select(F.inline(F.array(*[
-            F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), _as_text(f).alias("value"))
-            for f in df.schema.fields
-        ])))
-        for name, df in tables.items()
-    ]
+    parts = []
+    for name, df in tables.items():
+        typed = df.select(*[_as_text(f).alias(f.name) for f in df.schema.fields])
+        long = typed.unpivot([], typed.columns, "column_name", "value")
+        parts.append(long.select(F.lit(name).alias("table_name"), "column_name", "value"))
     pairs = reduce(DataFrame.unionByName, parts)
     per_value = pairs.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     spark = parts[0].sparkSession
