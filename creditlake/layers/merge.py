@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.layers.store import try_read_stored
@@ -26,7 +26,7 @@ from creditlake.workspace import shared_root
 DEFAULT_BUCKETS = 64
 
 
-def bucket_of(key: str, buckets: int) -> F.Column:
+def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
@@ -38,22 +38,28 @@ def merge_newest(
     order: Sequence[str],
     tie_breakers: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
+    partition: Column | None = None,
 ) -> None:
     """Merge ``batch`` into the keyed table at ``path``; older rows never replace newer ones.
 
-    The bucket count is fixed when the table is created and recorded beside
-    it; later merges use the recorded count whatever they are given, since a
-    key must always land in the same bucket.
+    By default rows are partitioned by a hash bucket of the key; the bucket
+    count is fixed when the table is created and recorded beside it, since a
+    key must always land in the same bucket.  ``partition`` replaces the hash by
+    another function of the key, e.g. the day of a time window, so that a batch
+    touching only recent keys rewrites only recent partitions.
     """
     shared_root(spark)
-    buckets = _bucket_count(spark, path, buckets)
-    incoming = batch.withColumn("_bucket", bucket_of(key, buckets))
+    if partition is None:
+        partition = bucket_of(key, _bucket_count(spark, path, buckets))
+    incoming = batch.withColumn("_bucket", partition.cast("string"))
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
     if not touched:
         return
     stored = try_read_stored(spark, path)
     combined = incoming
     if stored is not None:
+        # Partition values come back typed by inference (numbers, dates); compare them as text.
+        stored = stored.withColumn("_bucket", F.col("_bucket").cast("string"))
         combined = stored.filter(F.col("_bucket").isin(touched)).unionByName(incoming)
     newest = latest_rows(combined, [key], order=order, tie_breakers=[*tie_breakers, "_bucket"])
     newest = newest.repartition("_bucket").checkpoint(eager=True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creditlake.functions import utc_date
 from creditlake.layers.merge import merge_newest
 from creditlake.operators.quality import Rule
 from creditlake.schemas import LOANS, QUOTES
@@ -108,7 +109,9 @@ def start_hourly_prices(
     Window state is bounded by the same two-hour watermark, so a window is
     dropped from state once no accepted quote can reach it any more.  Each
     micro-batch's changed windows are merged into a table keyed by
-    (asset_name, window_start); the latest batch's value of a window wins.
+    (asset_name, window_start) and partitioned by the window's day; the latest
+    batch's value of a window wins, and a batch rewrites only the days it
+    touches (at most the current and the previous one).
     """
     schema = "market_id string, asset_name string, price decimal(18,2), timestamp timestamp"
     quotes = spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", files_per_batch).load(
@@ -132,7 +135,8 @@ def start_hourly_prices(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_newest(
-            batch.sparkSession, table, batch.withColumn("_batch", F.lit(batch_id)), "_key", ["_batch"], buckets=16
+            batch.sparkSession, table, batch.withColumn("_batch", F.lit(batch_id)), "_key", ["_batch"],
+            partition=utc_date("window_start"),
         )
 
     writer = hourly.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
