@@ -86,7 +86,10 @@ def history_versions(borrowers_std: DataFrame) -> DataFrame:
     one window partition grow with the number of extracts, not with the data.
     """
     w = Window.partitionBy("client_id").orderBy("extract_file", "extract_ts", *BORROWER_BUSINESS)
-    lagged = borrowers_std.select(
+    # Exact copies change neither versions nor validity dates; collapsing them
+    # first (a partial aggregate) keeps a client re-sent many times small.
+    rows = borrowers_std.select("client_id", "extract_file", "extract_ts", *BORROWER_BUSINESS).distinct()
+    lagged = rows.select(
         "client_id", "extract_file", "extract_ts", *BORROWER_BUSINESS,
         F.row_number().over(w).alias("_pos"),
         *[F.lag(c).over(w).alias(f"_prev_{c}") for c in BORROWER_BUSINESS],
