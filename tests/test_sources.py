@@ -121,3 +121,14 @@ def test_folder_of_workbooks_decodes_one_task_per_file(spark, tmp_path):
     assert out.count() == 6
     assert out.rdd.getNumPartitions() == 3
     assert {os.path.basename(r["_source_file"]) for r in out.collect()} == {"b_0.xlsx", "b_1.xlsx", "b_2.xlsx"}
+
+
+def test_workbook_rows_come_in_bounded_batches():
+    from creditlake.sources.workbooks import decode_workbook_batches
+
+    header = '<row r="1"><c r="A1" t="inlineStr"><is><t>id</t></is></c><c r="B1" t="inlineStr"><is><t>note</t></is></c>' \
+             '<c r="C1" t="inlineStr"><is><t>ts</t></is></c></row>'
+    body = "".join(f'<row r="{i}"><c r="A{i}" t="inlineStr"><is><t>P{i}</t></is></c></row>' for i in range(2, 27))
+    frames = list(decode_workbook_batches(_xlsx(header + body, []), "f.xlsx", WB_SCHEMA, batch_rows=10))
+    assert [len(f) for f in frames] == [10, 10, 5]
+    assert [v for f in frames for v in f["id"]] == [f"P{i}" for i in range(2, 27)]
