@@ -329,7 +329,8 @@ def dq_sql_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                 for i in range(len(mine))
             ]
         )
-        counts = spark.sql(NULL_CHECK_TEMPLATE.format(columns=select), args=args, table=p.standardized(name))
+        # Upper-casing never changes whether a value is NULL, so the raw table is checked.
+        counts = spark.sql(NULL_CHECK_TEMPLATE.format(columns=select), args=args, table=p.raw(name))
         rows = [
             F.struct(
                 F.lit(r.dataset).alias("dataset"), F.lit(r.rule).alias("rule"),
