@@ -452,6 +452,55 @@ def dq_scores_by_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def delivering_branch(extract_file: str = "extract_file") -> Column:
+    """Branch code of an extract file: the ``sNN`` after the business date (``loans_20240305_s02.xlsx``)."""
+    return F.nullif(F.regexp_extract(F.upper(F.col(extract_file)), r"_[0-9]{8}_(S[0-9]+)\.[^./]*$", 1), F.lit(""))
+
+
+BRANCH_DATASETS = ("loans", "pledges")
+
+
+def dq_scores_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loans and pledges rules scored per delivering branch, to route data fixes.
+
+    Rows of every extract a branch delivered are scored together, as the suite
+    scores a whole table; one aggregate per dataset, grouped by branch.
+    """
+    p = Prepared(spark, tables_dir)
+    rules = load_rules(p)
+    parts = []
+    for name in BRANCH_DATASETS:
+        mine = rules_for(rules, name)
+        if mine:
+            df = p.standardized(name).withColumn("branch", delivering_branch())
+            parts.append(rule_metrics(df, mine, group_by=["branch"]))
+    return with_status(reduce(DataFrame.unionByName, parts)).select(
+        "branch", "dataset", "rule_id", "total_count", "invalid_count", "dq_score", "status"
+    )
+
+
+DQ_SCORES_BY_BRANCH_SQL = " UNION ALL ".join(
+    f"""SELECT branch, '{name}' AS dataset, rule_id, CAST(n AS BIGINT) AS total_count,
+       CAST(invalid AS BIGINT) AS invalid_count, dq_score, {_STATUS_OF_RESULT} AS status
+FROM (SELECT *, CASE WHEN rule = 'uniqueness' THEN CAST(n - invalid AS DOUBLE) / CAST(n AS DOUBLE)
+                     ELSE 1.0 - CAST(invalid AS DOUBLE) / CAST(n AS DOUBLE) END AS dq_score
+      FROM (SELECT l.branch, r.rule_id, r.rule, r.threshold, r.severity, count(*) AS n,
+                   CASE r.rule
+                     WHEN 'completeness' THEN count_if(l.value IS NULL)
+                     WHEN 'validity' THEN count_if(l.value IS NOT NULL AND NOT list_contains(r.allowed_values, l.value))
+                     ELSE count(*) - count(DISTINCT l.value) - max(CASE WHEN l.value IS NULL THEN 1 ELSE 0 END)
+                   END AS invalid
+            FROM rule_book r JOIN (
+                SELECT br AS branch, column_name, value FROM (
+                    SELECT nullif(regexp_extract(upper(extract_file), '_[0-9]{{8}}_(S[0-9]+)\.[^./]*$', 1), '') AS br,
+                           CAST(COLUMNS(*) AS VARCHAR) FROM ({q.standardized(name)}))
+                UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (br))))) l
+              ON r.dataset = '{name}' AND l.column_name = r.column_name
+            GROUP BY l.branch, r.rule_id, r.rule, r.threshold, r.severity))"""
+    for name in BRANCH_DATASETS
+)
+
+
 # Size of the HyperLogLog sketches behind the approximate counts (2^18 buckets):
 # relative standard error about 1.04 / 2^9 = 0.2%, so a 1% bound sits at five
 # standard errors.  The sketch is a fixed-size object per group, merged

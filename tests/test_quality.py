@@ -14,6 +14,7 @@ from .oracle import assert_matches
 REPORTS = [
     "dq_completeness", "dq_uniqueness", "dq_validity", "dq_status", "dq_promotion_gate", "dq_not_null_gate",
     "dq_sql_null_check", "dq_threshold_filter", "dq_profile_all_columns", "dq_scores_by_extract",
+    "dq_scores_by_branch",
 ]
 
 RULES = [
@@ -204,3 +205,12 @@ def test_sampled_suite_is_within_stated_error(spark, sf001):
         assert abs(r.dq_score - w.dq_score) <= 3 * math.sqrt(p * (1 - p) / m) + 1 / m
     again = quality.dq_sampled_suite(spark, sf001).collect()
     assert sorted(again) == sorted(quality.dq_sampled_suite(spark, sf001).collect())
+
+
+def test_branch_code_of_extract_files(spark):
+    from creditlake.plans.quality import delivering_branch
+
+    df = spark.createDataFrame(
+        [("raw/loans/2024/03/loans_20240305_s02.xlsx",), ("raw/loans/2024/03/loans_20240305.xlsx",), (None,)], "extract_file string"
+    )
+    assert [r[0] for r in df.select(delivering_branch()).collect()] == ["S02", None, None]
