@@ -492,7 +492,7 @@ FROM (SELECT *, CASE WHEN rule = 'uniqueness' THEN CAST(n - invalid AS DOUBLE) /
                    END AS invalid
             FROM rule_book r JOIN (
                 SELECT br AS branch, column_name, value FROM (
-                    SELECT nullif(regexp_extract(upper(extract_file), '_[0-9]{{8}}_(S[0-9]+)\.[^./]*$', 1), '') AS br,
+                    SELECT nullif(regexp_extract(upper(extract_file), '_[0-9]{{8}}_(S[0-9]+)[.][^./]*$', 1), '') AS br,
                            CAST(COLUMNS(*) AS VARCHAR) FROM ({q.standardized(name)}))
                 UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (br))))) l
               ON r.dataset = '{name}' AND l.column_name = r.column_name
