@@ -431,11 +431,6 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Profile of one table's columns (see ``profile_tables``)."""
-    return profile_tables({table_name: df})
-
-
 def dq_profile_all_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile every column of the four source tables in one pass over each."""
     p = Prepared(spark, tables_dir)

@@ -22,19 +22,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
-
-
-class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, d).loans``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
-
-    def get(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
