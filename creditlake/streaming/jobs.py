@@ -143,6 +143,41 @@ def start_hourly_prices(
     return _trigger(writer, available_now, interval).start()
 
 
+def start_final_hourly_prices(
+    spark: SparkSession,
+    accepted: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int = 8,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Hourly prices emitted once per window, when the window can no longer change.
+
+    Append mode writes a window after the two-hour watermark has passed its
+    end, so every row of this table is final; windows still open are only in
+    the keyed table of ``start_hourly_prices``.  The file sink commits each
+    micro-batch exactly once across restarts.
+    """
+    schema = "market_id string, asset_name string, price decimal(18,2), timestamp timestamp"
+    quotes = spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", files_per_batch).load(
+        accepted
+    )
+    final = (
+        quotes.withWatermark("timestamp", LATE_QUOTE_LIMIT)
+        .groupBy("asset_name", F.window("timestamp", "1 hour").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("quotes"),
+            F.avg(F.col("price").cast("double")).alias("avg_price"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+        )
+        .select("asset_name", F.col("w.start").alias("window_start"), "quotes", "avg_price", "min_price", "max_price")
+    )
+    writer = final.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start(table)
+
+
 def start_latest_quotes(
     spark: SparkSession,
     source: str,

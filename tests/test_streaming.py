@@ -101,3 +101,20 @@ def test_loan_files_append_once_and_count_completeness(spark, tmp_path):
     assert stored.select("_source_file", "extract_file").distinct().count() == 3
     counts = {r.rule_id: (r.total_count, r.invalid_count, r.dq_score) for r in spark.read.parquet(str(tmp_path / "counts")).collect()}
     assert counts == {6: (4, 1, 0.75), 10: (4, 1, 0.75)}
+
+
+def test_final_hourly_windows_are_written_once_and_only_when_closed(spark, tmp_path):
+    landing, accepted = str(tmp_path / "in"), str(tmp_path / "acc")
+    for rows in (FIRST, SECOND):
+        land(spark, rows, QUOTES, landing, tmp_path)
+        finish(jobs.start_accepted_quotes(spark, landing, accepted, str(tmp_path / "ck1")))
+        finish(jobs.start_final_hourly_prices(spark, accepted, str(tmp_path / "final"), str(tmp_path / "ck3")))
+    # Made-up quotes that move event time forward and close the earlier windows.
+    later = [quote("M9", "X", D("6.00"), ts(16), ts(16, 1))]
+    land(spark, later, QUOTES, landing, tmp_path)
+    finish(jobs.start_accepted_quotes(spark, landing, accepted, str(tmp_path / "ck1")))
+    for _ in range(2):
+        finish(jobs.start_final_hourly_prices(spark, accepted, str(tmp_path / "final"), str(tmp_path / "ck3")))
+    rows = spark.read.parquet(str(tmp_path / "final")).collect()
+    got = sorted((r.asset_name, r.window_start.hour, r.quotes) for r in rows)
+    assert got == [("X", 10, 1), ("Y", 10, 1), ("Y", 11, 1)]
