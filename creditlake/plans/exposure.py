@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlake.functions import client_name, distinct_key, parse_text_date, trimmed_upper
+from creditlake.functions import business_date_of_file, client_name, distinct_key, parse_text_date, trimmed_upper
 from creditlake.functions.codes import collateral_type_code
 from creditlake.operators.exposure import GoldMetric, gold_metrics, parent_pair_exposure, sums_per_key
 from creditlake.plans import sqltext as q
@@ -322,3 +322,47 @@ SELECT date_trunc('month', d)::DATE AS start_month, count(*) AS loans,
        CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
 FROM p GROUP BY 1
 """
+
+
+# Maturity buckets of the current book: upper bound in whole years from the as-of date.
+MATURITY_BUCKETS = (("0-1Y", 1), ("1-5Y", 5), ("5-10Y", 10))
+
+
+def maturity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current loan book by time left to maturity, as of the latest business date delivered.
+
+    The as-of date is the greatest business date among the loans extract files
+    (a scalar subquery).  A loan whose end date cannot be read is 'UNKNOWN', one
+    ending before the as-of date 'MATURED', the others fall in whole-year
+    buckets measured with calendar arithmetic from the as-of date.
+    """
+    loans = Prepared(spark, tables_dir).current_loans()
+    as_of = loans.agg(F.max(business_date_of_file("extract_file"))).scalar()
+    end = parse_text_date("end_date")
+    bucket = F.when(end.isNull(), "UNKNOWN").when(end < as_of, "MATURED")
+    for name, years in MATURITY_BUCKETS:
+        bucket = bucket.when(end < F.add_months(as_of, 12 * years), name)
+    bucket = bucket.otherwise("10Y+")
+    return loans.groupBy(bucket.alias("maturity")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("amount").alias("total_amount"),
+        F.sum("balance").alias("total_balance"),
+    )
+
+
+MATURITY_PROFILE_SQL = f"""
+WITH cl AS ({q.CURRENT_LOANS}),
+a AS (SELECT max(CAST(strptime(regexp_extract(extract_file, '_([0-9]{{8}})_[^_]*$', 1), '%Y%m%d') AS DATE)) AS as_of
+      FROM cl),
+d AS (SELECT amount, balance, trim(end_date) AS t FROM cl),
+p AS (SELECT amount, balance, CASE
+        WHEN regexp_full_match(t, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN CAST(try_strptime(t, '%d-%m-%Y') AS DATE)
+        WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(t, '%Y-%m-%d') AS DATE)
+      END AS e FROM d)
+SELECT CASE WHEN e IS NULL THEN 'UNKNOWN' WHEN e < as_of THEN 'MATURED'
+            WHEN e < as_of + INTERVAL 1 YEAR THEN '0-1Y' WHEN e < as_of + INTERVAL 5 YEAR THEN '1-5Y'
+            WHEN e < as_of + INTERVAL 10 YEAR THEN '5-10Y' ELSE '10Y+' END AS maturity,
+       count(*) AS loans, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+       CAST(sum(balance) AS DECIMAL(28,2)) AS total_balance
+FROM p, a GROUP BY 1
+"""

@@ -12,6 +12,7 @@ REPORTS = [
     "client_credit_exposure", "client_exposure_and_collateral", "current_client_exposure",
     "exposure_by_country", "exposure_by_client_type", "exposure_rollup", "loan_book_by_currency_status",
     "top_clients_by_exposure", "pledge_value_by_type", "client_collateral_coverage", "loans_by_start_month",
+    "maturity_profile",
 ]
 
 
