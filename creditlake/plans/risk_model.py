@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions import parse_text_date, trimmed_upper
+from creditlake.plans import sqltext as q
 from creditlake.plans.prepared import Prepared
 from creditlake.workspace import new_work_dir, shared_root
 
@@ -82,3 +83,34 @@ def delinquency_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         "credit_id", F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("score"),
     )
+
+
+def rate_band_delinquency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of delinquent loans per one-point interest-rate band of the current book.
+
+    Loans are labelled as for the model (DELAYED, DEFAULTED, IN ARREARS against
+    ACTIVE, CLOSED; other statuses left out); the band is the whole percent of
+    the rate (4.75 falls in band 4), NULL rates form a band of their own.
+    """
+    loans = Prepared(spark, tables_dir).current_loans()
+    status = trimmed_upper("status")
+    bad = status.isin(*BAD_STATUSES)
+    labelled = loans.filter(bad | status.isin(*GOOD_STATUSES))
+    band = F.floor(F.col("interest_rate")).cast("int")
+    return labelled.groupBy(band.alias("rate_band")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(bad).alias("delinquent"),
+        (F.count_if(bad).cast("double") / F.count(F.lit(1)).cast("double")).alias("delinquency_rate"),
+        F.sum("amount").alias("total_amount"),
+    )
+
+
+RATE_BAND_DELINQUENCY_SQL = f"""
+WITH cl AS ({q.CURRENT_LOANS}),
+l AS (SELECT *, trim(status) AS s FROM cl WHERE trim(status) IN ('DELAYED', 'DEFAULTED', 'IN ARREARS', 'ACTIVE', 'CLOSED'))
+SELECT CAST(floor(interest_rate) AS INTEGER) AS rate_band, count(*) AS loans,
+       count_if(s IN ('DELAYED', 'DEFAULTED', 'IN ARREARS')) AS delinquent,
+       CAST(count_if(s IN ('DELAYED', 'DEFAULTED', 'IN ARREARS')) AS DOUBLE) / count(*) AS delinquency_rate,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM l GROUP BY 1
+"""

@@ -55,3 +55,9 @@ def test_classifier_scores_held_out_loans_only(spark, sf001):
         scored.select(F.col("label").cast("double").alias("label"), "score")
     )
     assert auc >= 0.62
+
+
+def test_rate_bands_match_sql(spark, sf001):
+    from .oracle import assert_matches
+
+    assert_matches(risk_model.rate_band_delinquency(spark, sf001), sf001, risk_model.RATE_BAND_DELINQUENCY_SQL)
