@@ -25,21 +25,24 @@ def with_previous(
     carry: Sequence[str],
     bucket: Column,
     prefix: str = "previous_",
+    position: str | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for every ``c`` in ``carry``: its value on the previous row.
 
     Rows are ordered by ``order`` within ``key``; ``bucket`` must be monotone in
     that order (a later bucket never holds an earlier row).  The first row of a
-    key gets NULLs.
+    key gets NULLs.  With ``position``, also add the row's 1-based position
+    within its key: its position in the bucket plus the rows of earlier buckets.
     """
     b = df.withColumn("_bucket", bucket)
     summary = F.struct(
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
         *[F.col(c).alias(f"_c{j}") for j, c in enumerate(carry)],
     )
-    last = b.groupBy(key, "_bucket").agg(F.max(summary).alias("_last"))
+    last = b.groupBy(key, "_bucket").agg(F.max(summary).alias("_last"), F.count(F.lit(1)).alias("_rows"))
     wb = Window.partitionBy(key).orderBy("_bucket")
-    last = last.select(key, "_bucket", F.lag("_last").over(wb).alias("_prev_last"))
+    earlier = F.coalesce(F.sum("_rows").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last = last.select(key, "_bucket", F.lag("_last").over(wb).alias("_prev_last"), earlier.alias("_offset"))
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     ordered = b.withColumn("_pos", F.row_number().over(w))
     for c in carry:
@@ -52,4 +55,6 @@ def with_previous(
             f"{prefix}{c}",
             F.when(F.col("_pos") == 1, F.col(f"_prev_last._c{j}")).otherwise(F.col(f"_lag_{c}")),
         )
-    return out.drop("_bucket", "_pos", "_prev_last", *[f"_lag_{c}" for c in carry])
+    if position:
+        out = out.withColumn(position, (F.col("_offset") + F.col("_pos")).cast("bigint"))
+    return out.drop("_bucket", "_pos", "_prev_last", "_offset", *[f"_lag_{c}" for c in carry])

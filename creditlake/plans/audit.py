@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlake.operators.latest import latest_rows
 from creditlake.operators.quality import status_expr
+from creditlake.operators.sequence import with_previous
 from creditlake.plans.prepared import Prepared
 from creditlake.schemas import PIPELINE_NAME, SOURCE_DATASETS
 
@@ -222,16 +223,20 @@ GROUP BY 1
 def dq_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each rule's score across runs in time order, with the change from the previous run.
 
-    A series holds one row per run, so its size grows with the number of runs,
-    not with the data; a window per series is therefore bounded.
+    The previous score and the run's position in its series come from the
+    bucketed previous-row operator (buckets are months of execution time), so a
+    long series is never ordered in one task.
     """
     history = Prepared(spark, tables_dir).raw("check_history").distinct()
-    w = Window.partitionBy("dataset", "rule", "column_name").orderBy("execution_ts", "run_id")
-    prev = F.lag("dq_score").over(w)
-    return history.select(
-        "dataset", "rule", "column_name", "run_id", "execution_ts",
-        F.row_number().over(w).cast("bigint").alias("run_index"),
-        "dq_score", prev.alias("previous_score"), (F.col("dq_score") - prev).alias("delta"),
+    series = history.withColumn("_series", F.struct("dataset", "rule", "column_name"))
+    month = F.date_trunc("month", F.col("execution_ts"))
+    ordered = with_previous(
+        series, "_series", ["execution_ts", "run_id"], ["dq_score"], month, position="run_index"
+    )
+    return ordered.select(
+        "dataset", "rule", "column_name", "run_id", "execution_ts", "run_index",
+        "dq_score", F.col("previous_dq_score").alias("previous_score"),
+        (F.col("dq_score") - F.col("previous_dq_score")).alias("delta"),
     )
 
 

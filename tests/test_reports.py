@@ -73,12 +73,13 @@ def test_price_jumps_across_hour_buckets(spark):
 def test_previous_row_matches_sorting(spark, events):
     rows = [(k, f"M{i:04d}", t, v) for i, (k, t, v) in enumerate(events)]
     df = spark.createDataFrame(rows, "k string, id string, t int, v int")
-    out = {r.id: r.previous_v for r in with_previous(df, "k", ["t", "id"], ["v"], F.floor(F.col("t") / 40)).collect()}
+    result = with_previous(df, "k", ["t", "id"], ["v"], F.floor(F.col("t") / 40), position="pos").collect()
+    out = {r.id: (r.previous_v, r.pos) for r in result}
     expected = {}
     for key in "ABC":
         series = sorted((t, i, v) for k, i, t, v in rows if k == key)
         for j, (_, i, _) in enumerate(series):
-            expected[i] = series[j - 1][2] if j else None
+            expected[i] = (series[j - 1][2] if j else None, j + 1)
     assert out == expected
 
 
