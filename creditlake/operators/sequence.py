@@ -34,27 +34,31 @@ def with_previous(
     key gets NULLs.  With ``position``, also add the row's 1-based position
     within its key: its position in the bucket plus the rows of earlier buckets.
     """
-    b = df.withColumn("_bucket", bucket)
+    b = df.withColumn("_wp_bucket", bucket)
     summary = F.struct(
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
         *[F.col(c).alias(f"_c{j}") for j, c in enumerate(carry)],
     )
-    last = b.groupBy(key, "_bucket").agg(F.max(summary).alias("_last"), F.count(F.lit(1)).alias("_rows"))
-    wb = Window.partitionBy(key).orderBy("_bucket")
-    earlier = F.coalesce(F.sum("_rows").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    last = last.select(key, "_bucket", F.lag("_last").over(wb).alias("_prev_last"), earlier.alias("_offset"))
-    w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    ordered = b.withColumn("_pos", F.row_number().over(w))
+    last = b.groupBy(key, "_wp_bucket").agg(
+        F.max(summary).alias("_wp_last"), F.count(F.lit(1)).alias("_wp_rows")
+    )
+    wb = Window.partitionBy(key).orderBy("_wp_bucket")
+    earlier = F.coalesce(F.sum("_wp_rows").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last = last.select(
+        key, "_wp_bucket", F.lag("_wp_last").over(wb).alias("_wp_prev_last"), earlier.alias("_wp_offset")
+    )
+    w = Window.partitionBy(key, "_wp_bucket").orderBy(*order)
+    ordered = b.withColumn("_wp_pos", F.row_number().over(w))
     for c in carry:
-        ordered = ordered.withColumn(f"_lag_{c}", F.lag(c).over(w))
+        ordered = ordered.withColumn(f"_wp_lag_{c}", F.lag(c).over(w))
     # The windowed rows are already hash-partitioned by (key, bucket); joining the
     # one-row-per-bucket summary on the same columns moves only the summary.
-    out = ordered.join(last, [key, "_bucket"], "left")
+    out = ordered.join(last, [key, "_wp_bucket"], "left")
     for j, c in enumerate(carry):
         out = out.withColumn(
             f"{prefix}{c}",
-            F.when(F.col("_pos") == 1, F.col(f"_prev_last._c{j}")).otherwise(F.col(f"_lag_{c}")),
+            F.when(F.col("_wp_pos") == 1, F.col(f"_wp_prev_last._c{j}")).otherwise(F.col(f"_wp_lag_{c}")),
         )
     if position:
-        out = out.withColumn(position, (F.col("_offset") + F.col("_pos")).cast("bigint"))
-    return out.drop("_bucket", "_pos", "_prev_last", "_offset", *[f"_lag_{c}" for c in carry])
+        out = out.withColumn(position, (F.col("_wp_offset") + F.col("_wp_pos")).cast("bigint"))
+    return out.drop("_wp_bucket", "_wp_pos", "_wp_prev_last", "_wp_offset", *[f"_wp_lag_{c}" for c in carry])

@@ -81,31 +81,46 @@ def history_versions(borrowers_std: DataFrame) -> DataFrame:
     """Versions of every client: a new one whenever a business value changes.
 
     Rows of a client are ordered by extract file (business date), arrival and
-    the business values; consecutive equal rows form one version.  A client has
-    at most one row per delivered extract (plus exact copies), so the rows of
-    one window partition grow with the number of extracts, not with the data.
+    the business values; consecutive equal rows form one version.  Exact copies
+    are collapsed first.  No step orders a client's rows in one task: the
+    previous row comes from the bucketed previous-row operator (buckets are
+    business months), each row's version is the position of the latest version
+    start at or before it (filled forward inside its month, and across months
+    from a per-month summary), and a version's end is the next version's start,
+    found with the same operator in reverse order.
     """
-    w = Window.partitionBy("client_id").orderBy("extract_file", "extract_ts", *BORROWER_BUSINESS)
-    # Exact copies change neither versions nor validity dates; collapsing them
-    # first (a partial aggregate) keeps a client re-sent many times small.
     rows = borrowers_std.select("client_id", "extract_file", "extract_ts", *BORROWER_BUSINESS).distinct()
-    lagged = rows.select(
-        "client_id", "extract_file", "extract_ts", *BORROWER_BUSINESS,
-        F.row_number().over(w).alias("_pos"),
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in BORROWER_BUSINESS],
+    order = ["extract_file", "extract_ts", *BORROWER_BUSINESS]
+    marked = rows.withColumn("_present", F.lit(True)).withColumn("_month", extract_month())
+    prev = with_previous(
+        marked, "client_id", order, [*BORROWER_BUSINESS, "_present"], F.col("_month"),
+        prefix="_prev_", position="_row",
     )
     same = reduce(lambda a, b: a & b, [_same(c, f"_prev_{c}") for c in BORROWER_BUSINESS])
-    starts = F.when((F.col("_pos") == 1) | ~same, 1).otherwise(0)
-    numbered = lagged.withColumn("_starts", starts).withColumn(
-        "_version", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    prev = prev.withColumn("_start", F.when(F.col("_prev__present").isNull() | ~same, F.col("_row")))
+    # Start positions only grow along the order, so the latest start so far is a running max.
+    in_month = Window.partitionBy("client_id", "_month").orderBy("_row").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    versions = numbered.groupBy("client_id", "_version").agg(
-        *[F.first(c).alias(c) for c in BORROWER_BUSINESS], F.min("extract_ts").alias("valid_from")
+    months = prev.groupBy("client_id", "_month").agg(F.max("_start").alias("_month_start"))
+    before = Window.partitionBy("client_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select("client_id", "_month", F.max("_month_start").over(before).alias("_earlier_start"))
+    filled = prev.withColumn("_in_month", F.max("_start").over(in_month)).join(
+        months, ["client_id", "_month"], "left"
     )
-    wv = Window.partitionBy("client_id").orderBy("_version")
-    nxt = F.lead("valid_from").over(wv)
-    return versions.select(
-        "client_id", *BORROWER_BUSINESS, "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current")
+    versions = filled.groupBy("client_id", F.coalesce("_in_month", "_earlier_start").alias("_version")).agg(
+        *[F.max(c).alias(c) for c in BORROWER_BUSINESS],
+        F.min("extract_ts").alias("valid_from"),
+        F.min("_month").alias("_start_month"),
+    )
+    # The next version of a client is the previous one in reverse order.
+    reverse = versions.withColumn("_back", -F.col("_version")).withColumn("_present", F.lit(True))
+    following = with_previous(
+        reverse, "client_id", ["_back"], ["valid_from", "_present"], -F.unix_date("_start_month"), prefix="_next_"
+    )
+    return following.select(
+        "client_id", *BORROWER_BUSINESS, "valid_from",
+        F.col("_next_valid_from").alias("valid_to"), F.col("_next__present").isNull().alias("is_current"),
     )
 
 

@@ -158,3 +158,36 @@ def test_history_refresh_rebuilds_only_touched_clients(spark, sf001, tmp_path):
     got = spark.read.parquet(path).drop("_bucket").select(*expected.columns)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["C1", "C2"]), st.integers(1, 120), st.integers(0, 3),
+                          st.sampled_from(["NL", "DE", None])), min_size=1, max_size=30))
+def test_history_versions_match_brute_force(spark, events):
+    from creditlake.schemas import BORROWERS
+
+    # Made-up extract rows: a client, a business day of 2024, an arrival hour and a country.
+    base = dt.date(2024, 1, 1)
+    rows = []
+    for client, day, hour, country in events:
+        d = base + dt.timedelta(days=day)
+        file = f"raw/borrowers/{d:%Y/%m}/borrowers_{d:%Y%m%d}_s00.xlsx"
+        ts = dt.datetime(d.year, d.month, d.day, 5 + hour, tzinfo=dt.timezone.utc)
+        rows.append((client, "INDIVIDUAL", "A", "B", None, None, None, country, None, None, file, ts))
+    df = spark.createDataFrame(rows, BORROWERS)
+    got = {(r.client_id, r.valid_from.replace(tzinfo=None)): (r.country, r.valid_to and r.valid_to.replace(tzinfo=None), r.is_current)
+           for r in history.history_versions(df).collect()}
+    expected = {}
+    for client in ("C1", "C2"):
+        mine = sorted({(f, t.replace(tzinfo=None), c) for cl, _, _, _, _, _, _, c, _, _, f, t in rows if cl == client},
+                      key=lambda x: (x[0], x[1], (x[2] is not None, x[2] or "")))
+        versions = []
+        for f, t, c in mine:
+            if versions and versions[-1][0] == c:
+                versions[-1][1] = min(versions[-1][1], t)
+            else:
+                versions.append([c, t])
+        for i, (c, start) in enumerate(versions):
+            nxt = versions[i + 1][1] if i + 1 < len(versions) else None
+            expected[(client, start)] = (c, nxt, nxt is None)
+    assert got == expected
