@@ -175,9 +175,12 @@ def test_history_versions_match_brute_force(spark, events):
         ts = dt.datetime(d.year, d.month, d.day, 5 + hour, tzinfo=dt.timezone.utc)
         rows.append((client, "INDIVIDUAL", "A", "B", None, None, None, country, None, None, file, ts))
     df = spark.createDataFrame(rows, BORROWERS)
-    got = {(r.client_id, r.valid_from.replace(tzinfo=None)): (r.country, r.valid_to and r.valid_to.replace(tzinfo=None), r.is_current)
-           for r in history.history_versions(df).collect()}
-    expected = {}
+    got = sorted(
+        (r.client_id, r.valid_from.replace(tzinfo=None), r.country or "",
+         str(r.valid_to and r.valid_to.replace(tzinfo=None)), r.is_current)
+        for r in history.history_versions(df).collect()
+    )
+    expected = []
     for client in ("C1", "C2"):
         mine = sorted({(f, t.replace(tzinfo=None), c) for cl, _, _, _, _, _, _, c, _, _, f, t in rows if cl == client},
                       key=lambda x: (x[0], x[1], (x[2] is not None, x[2] or "")))
@@ -188,6 +191,6 @@ def test_history_versions_match_brute_force(spark, events):
             else:
                 versions.append([c, t])
         for i, (c, start) in enumerate(versions):
-            nxt = versions[i + 1][1] if i + 1 < len(versions) else None
-            expected[(client, start)] = (c, nxt, nxt is None)
-    assert got == expected
+            last = i + 1 == len(versions)
+            expected.append((client, start, c or "", str(None if last else versions[i + 1][1]), last))
+    assert got == sorted(expected)
