@@ -8,6 +8,7 @@ callers materialize first (``checkpoint``) when they must.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -37,8 +38,22 @@ def read_stored(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Da
     return spark.read.format(fmt).load(path)
 
 
+def _local_path(path: str) -> str | None:
+    """The file-system path of a local location, or None for other file systems."""
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return None if "://" in path else path
+
+
 def try_read_stored(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame | None:
-    """The stored table at ``path``, or None when nothing has been written there yet."""
+    """The stored table at ``path``, or None when nothing has been written there yet.
+
+    Local locations are checked directly; on other file systems the read is
+    attempted and a missing path answers None.
+    """
+    local = _local_path(path)
+    if local is not None and not os.path.exists(local):
+        return None
     try:
         return spark.read.format(fmt).load(path)
     except AnalysisException as e:
