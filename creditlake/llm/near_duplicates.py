@@ -22,6 +22,7 @@ stay rows of their own; a group whose ids are all NULL has a NULL component.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ SHINGLE = 5
 COMMON = 1 << 15
 #: Texts counted together, and the least count among them, when common shingles are looked for.
 COUNTED, LEAST_COUNT = 4000, 5
+#: Words of the fixed bitmaps that are compared within a tile.
+SKETCH_WORDS = 8
 #: Bits of the filter that tells which texts are read again.
 FILTER_BITS = 1 << 25
 
@@ -75,6 +78,13 @@ def bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of fixed size, as whole words, by bits that ``bitmap`` does not use first."""
+    bits = np.zeros(64 * SKETCH_WORDS, dtype=bool)
+    bits[(shingles >> U(32)) % U(64 * SKETCH_WORDS)] = True
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
 def differing_bits(a: bytes, b: bytes) -> int:
     """At most the number of shingles that only one of the two sets has; the wider bitmap is folded to the other's width."""
     x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
@@ -107,7 +117,7 @@ def _signatures_with(common) -> Callable[[Batches], Batches]:
             return rare[:n] if len(rare) >= n else np.concatenate((rare, common.value[np.sort(by_value[k[often]])[: n - len(rare)]]))
 
         for block in blocks(batches, "text"):
-            sizes, prints, tokens, bits = [], [], [], []
+            sizes, prints, tokens, bits, sketches = [], [], [], [], []
             for s in distinct_sequences(*hasher.words(block.column("text")), SHINGLE):
                 known = fingerprint(s) if len(s) else None
                 new = known is not None and known not in seen
@@ -116,10 +126,12 @@ def _signatures_with(common) -> Callable[[Batches], Batches]:
                 prints.append(known)
                 tokens.append(first_tokens(s).view(np.int64) if new else None)
                 bits.append(bitmap(s) if new else None)
+                sketches.append(sketch(s) if new else None)
             yield pa.record_batch(
                 {
                     "doc_id": block.column("doc_id"), "text_key": block.column("text_key"), "n_shingles": pa.array(sizes, pa.int64()),
                     "class": pa.array(prints, pa.int64()), "tokens": pa.array(tokens, pa.list_(pa.int64())), "bits": pa.array(bits, pa.binary()),
+                    "sketch": pa.array(sketches, pa.list_(pa.int64())),
                 }
             )
 
@@ -134,32 +146,33 @@ def _near_enough(batches: Batches) -> Batches:
 
 
 def _linked(batches: Batches) -> Batches:
-    for b in batches:
-        keep = []
-        for x, y in zip(b.column("set_a"), b.column("set_b")):
-            x, y = np.frombuffer(x.as_buffer(), U), np.frombuffer(y.as_buffer(), U)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * shared >= 80 * (len(x) + len(y) - shared))
-        yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _sets_with(wanted) -> Callable[[Batches], Batches]:
-    """wanted: a broadcast bit array over text keys."""
-
-    def sets(batches: Batches) -> Batches:
-        hasher, seen = WordHasher(), set()
+    hasher = WordHasher()
+    for batch in batches:
+        for b in blocks(iter([batch]), "text_a"):
+            both = [distinct_sequences(*hasher.words(b.column(c)), SHINGLE) for c in ("text_a", "text_b")]
+            keep = []
+            for x, y in zip(*both):
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * shared >= 80 * (len(x) + len(y) - shared))
+            yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _wanted_texts(wanted) -> Callable[[Batches], Batches]:
+    """wanted: a broadcast bit array over text keys. Copies within a task come once."""
+
+    def texts(batches: Batches) -> Batches:
+        seen = np.empty(0, np.int64)
         for batch in batches:
-            k = batch.column("text_key").to_numpy().view(U) & U(FILTER_BITS - 1)
-            hit = (wanted.value[(k >> U(6)).astype(np.int64)] >> (k & U(63))) & U(1)
-            for block in blocks(iter([batch.filter(pa.array(hit.astype(bool)))]), "text"):
-                found = {}
-                for s in distinct_sequences(*hasher.words(block.column("text")), SHINGLE):
-                    if len(s) and (known := fingerprint(s)) not in seen:
-                        seen.add(known)
-                        found[known] = s.tobytes()
-                yield pa.record_batch({"class": pa.array(found.keys(), pa.int64()), "shingles": pa.array(found.values(), pa.binary())})
+            keys = batch.column("text_key").to_numpy()
+            k = keys.view(U) & U(FILTER_BITS - 1)
+            hit = ((wanted.value[(k >> U(6)).astype(np.int64)] >> (k & U(63))) & U(1)).astype(bool)
+            new = np.zeros(len(keys), bool)
+            new[np.unique(keys, return_index=True)[1]] = True
+            keep = hit & new & ~np.isin(keys, seen)
+            seen = np.union1d(seen, keys[keep])
+            yield batch.filter(pa.array(keep))
 
-    return sets
+    return texts
 
 
 def _text_filter(keys: DataFrame) -> np.ndarray:
@@ -186,11 +199,12 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> Data
         "near-pairs",
     )
     ends = near.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    wanted = spark.sparkContext.broadcast(_text_filter(classes.join(ends, "class")))
-    sets = texts.mapInArrow(_sets_with(wanted), "class long, shingles binary")
-    sets = stored(sets.join(ends, "class", "left_semi").dropDuplicates(["class"]), "shingle-sets")
-    found = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return stored(found.mapInArrow(_linked, "a long, b long"), "links")
+    keys = stored(classes.join(ends, "class").select("class", "text_key"), "text-keys")
+    wanted = spark.sparkContext.broadcast(_text_filter(keys))
+    found = texts.select("text_key", "text").mapInArrow(_wanted_texts(wanted), "text_key long, text string")
+    found = found.join(keys, "text_key").groupBy("class").agg(F.first("text").alias("text"))
+    sides = near.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
+    return stored(sides.mapInArrow(_linked, "a long, b long"), "links")
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -200,38 +214,46 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     common = spark.sparkContext.broadcast(common_shingles(texts))
     signatures = stored(
         texts.mapInArrow(
-            _signatures_with(common), "doc_id long, text_key long, n_shingles long, class long, tokens array<long>, bits binary"
+            _signatures_with(common), "doc_id long, text_key long, n_shingles long, class long, tokens array<long>, bits binary, sketch array<long>"
         ),
         "signatures",
     )
     classes = stored(
         signatures.filter("class is not null").groupBy("class").agg(
             F.min("doc_id").alias("least_id"), F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n_shingles"),
-            F.first("bits", ignorenulls=True).alias("bits"),
+            F.first("bits", ignorenulls=True).alias("bits"), F.first("sketch", ignorenulls=True).alias("sketch"),
         ),
         "classes",
     )
     rows = signatures.filter("tokens is not null").select("class", "n_shingles", F.posexplode("tokens").alias("place", "token"))
-    shared = rows.groupBy("token").agg(F.min("class").alias("pivot"), F.max("class").alias("other")).filter("pivot < other")
-    members = stored(rows.join(shared.drop("other"), "token").distinct(), "shared-shingles")
-    stars = members.filter("class <> pivot").select(F.col("pivot").alias("a"), F.col("class").alias("b")).distinct()
+    # The member that has the shingle earliest has the fewest shingles of its own: the original rather than an edited copy.
+    earliest = F.min(F.struct("place", "class"))["class"]
+    shared = rows.groupBy("token").agg(earliest.alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high"))
+    members = stored(rows.join(shared.filter("low < high").select("token", "pivot"), "token").distinct(), "shared-shingles")
+    stars = members.filter("class <> pivot").select(F.least("pivot", "class").alias("a"), F.greatest("pivot", "class").alias("b")).distinct()
     links = linked_pairs(stars, classes, texts)
 
     placed = members.join(components(links).withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    mixed = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("token")
-    # Linked sets differ in size by a quarter at most: they lie in the same band or in neighbouring ones.
+    # Of shingles with the same members, the earliest one stands for all.
+    mixed = placed.groupBy("token").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.sum("place").alias("places"),
+        F.bit_xor(F.xxhash64("class")).alias("members"),
+    ).filter("low < high").groupBy("n", "members").agg(F.min_by("token", F.struct("places", "token")).alias("token"))
+    tiled = placed.join(mixed.select("token"), "token").join(classes.select("class", "sketch"), "class")
+    # Linked sets differ in size by a quarter at most: the larger lies in the same band or in the next one.
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(1.25))).cast("int")
-    tiled = placed.join(mixed, "token").select("token", "class", "root", "n_shingles", "place", band.alias("band"))
-    left = tiled.select(
-        "token", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"),
-        *[F.col(c).alias(f"{c}_a") for c in ("class", "root", "n_shingles", "place")],
+    tiled = tiled.select("token", band.alias("band"), "class", "root", "n_shingles", "place", *[F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_WORDS)])
+    smaller = tiled.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).select(
+        "token", "band", *[F.col(c).alias(f"{c}_a") for c in tiled.columns[2:]]
     )
-    total = F.col("n_shingles") + F.col("n_shingles_a")
-    apart = (F.col("class_a") < F.col("class")) & (F.col("root_a") != F.col("root"))
-    # Shingles before the first shared one belong to one set only.
-    possible = (9 * (F.col("place") + F.col("place_a")) <= total) & (9 * F.abs(F.col("n_shingles") - F.col("n_shingles_a")) <= total)
-    pairs = left.join(tiled, ["token", "band"]).filter(apart & possible)
-    rest = stored(pairs.select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"), "pairs")
+    ordered = F.struct("n_shingles_a", "class_a") < F.struct("n_shingles", "class")
+    # What lies before the first shared shingle belongs to one set only, and so does what sets differing bits.
+    most = F.col("n_shingles") + F.col("n_shingles_a")
+    differing = reduce(lambda a, b: a + b, [F.bit_count(F.col(f"s{k}").bitwiseXOR(F.col(f"s{k}_a"))) for k in range(SKETCH_WORDS)])
+    possible = (9 * (F.col("place") + F.col("place_a")) <= most) & (9 * differing <= most)
+    pairs = smaller.join(tiled, ["token", "band"]).filter(ordered & (F.col("root_a") != F.col("root")) & possible)
+    pairs = pairs.select(F.least("class_a", "class").alias("a"), F.greatest("class_a", "class").alias("b")).distinct()
+    rest = stored(pairs.join(stars, ["a", "b"], "left_anti"), "pairs")
     links = links.union(linked_pairs(rest, classes, texts))
 
     roots = components(links).withColumnRenamed("node", "class")
