@@ -185,7 +185,8 @@ def judge(statistics: DataFrame, fitted: DataFrame) -> DataFrame:
     p = len(VECTOR)
     judged = statistics.join(fitted, on, "left").withColumn("distance", _distance(p) / F.col("scale"))
     ordinary = F.coalesce(F.col("distance") <= chi_square(1 - TAIL, p), F.lit(True))
-    return judged.withColumn("kept", ~F.col("base_failed") & ordinary).drop(*fitted.columns)
+    # One expression over both sides of the join: a filter on it then stays above the text statistics.
+    return judged.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(ordinary)).drop(*fitted.columns)
 
 
 def keep_ordinary(docs: DataFrame) -> DataFrame:
