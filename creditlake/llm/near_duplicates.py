@@ -208,7 +208,7 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> Data
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles``, ``class`` and ``component_id``."""
+    """Per row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles``, ``root`` (its group; NULL without words) and ``component_id``."""
     spark = docs.sparkSession
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"], F.xxhash64(docs["text"]).alias("text_key"))
     common = spark.sparkContext.broadcast(common_shingles(texts))
@@ -259,9 +259,21 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     roots = components(links).withColumnRenamed("node", "class")
     named = classes.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    labels = named.join(least, "root").select("class", "component_id")
+    labels = named.join(least, "root").select("class", "root", "component_id")
     result = signatures.select("doc_id", "text_key", "n_shingles", "class").join(labels, "class", "left")
-    return result.withColumn("component_id", F.coalesce("component_id", F.when(F.col("class").isNull(), F.col("doc_id"))))
+    alone = F.when(F.col("class").isNull(), F.col("doc_id"))
+    return result.select("doc_id", "text_key", "n_shingles", "root", F.coalesce("component_id", alone).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group, that of the smallest id; texts without words all stay, repeated rows once."""
+    groups = duplicate_groups(docs)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("kept")
+    kept = groups.filter("root is not null").groupBy("root").agg(first).select("kept.doc_id", "kept.text_key")
+    kept = stored(kept.union(groups.filter("root is null").select("doc_id", "text_key")).distinct().toDF("kept_id", "kept_key"), "kept-rows")
+    keyed = docs.select(F.struct("*").alias("row"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text_key"))
+    same = keyed["id"].eqNullSafe(kept["kept_id"]) & (keyed["text_key"] == kept["kept_key"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
