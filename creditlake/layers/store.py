@@ -8,11 +8,11 @@ callers materialize first (``checkpoint``) when they must.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 DEFAULT_FORMAT = "parquet"
 
@@ -38,28 +38,26 @@ def read_stored(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Da
     return spark.read.format(fmt).load(path)
 
 
-def _local_path(path: str) -> str | None:
-    """The file-system path of a local location, or None for other file systems."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
+#: Partition columns that hold ids: text such as ``0105`` that type inference would change.
+TEXT_PARTITIONS = ("_batch_id", "run_id")
 
 
 def try_read_stored(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing has been written there yet.
 
-    Local locations are checked directly; on other file systems the read is
-    attempted and a missing path answers None.
+    Only Spark looks at the path, so the answer is right on every file system.
     """
-    local = _local_path(path)
-    if local is not None and not os.path.exists(local):
-        return None
     try:
-        return spark.read.format(fmt).load(path)
+        stored = spark.read.format(fmt).load(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
         raise
+    guessed = [f.name for f in stored.schema if f.name in TEXT_PARTITIONS and f.dataType != StringType()]
+    if not guessed:
+        return stored
+    fields = [StructField(f.name, StringType() if f.name in guessed else f.dataType) for f in stored.schema]
+    return spark.read.format(fmt).schema(StructType(fields)).load(path)
 
 
 def save_and_read(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = DEFAULT_FORMAT) -> DataFrame:

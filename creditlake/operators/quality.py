@@ -29,9 +29,6 @@ from pyspark.sql import functions as F
 RULE_KINDS = ("completeness", "uniqueness", "validity")
 SEVERITIES = ("FAIL", "WARN", "CONTINUE")
 
-# Upper bound on the rule book read into the driver; it is configuration, not data.
-MAX_RULES = 10_000
-
 
 class QualityGateError(RuntimeError):
     """A gate found a blocking result; ``verdicts`` holds the stored verdict table, if any."""
@@ -84,9 +81,7 @@ class Rule:
 
 def rules_from_table(rule_book: DataFrame) -> list[Rule]:
     """Read a rule-book table into validated rules, ordered by rule_id."""
-    rows = rule_book.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule book has more than {MAX_RULES} rules")
+    rows = rule_book.orderBy("rule_id").collect()
     rules = [Rule.from_dict(r.asDict()) for r in rows]
     ids = [r.rule_id for r in rules]
     if len(set(ids)) != len(ids):

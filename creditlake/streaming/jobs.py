@@ -100,7 +100,6 @@ def start_hourly_prices(
     accepted: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 8,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -112,11 +111,13 @@ def start_hourly_prices(
     (asset_name, window_start) and partitioned by the window's day; the latest
     batch's value of a window wins, and a batch rewrites only the days it
     touches (at most the current and the previous one).
+
+    A micro-batch takes every file there is: those of one write of the first
+    stage hold the same hours, and reading some of them first would move the
+    watermark past the others' rows.
     """
     schema = "market_id string, asset_name string, price decimal(18,2), timestamp timestamp"
-    quotes = spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", files_per_batch).load(
-        accepted
-    )
+    quotes = spark.readStream.format("parquet").schema(schema).load(accepted)
     hourly = (
         quotes.withWatermark("timestamp", LATE_QUOTE_LIMIT)
         .groupBy("asset_name", F.window("timestamp", "1 hour").alias("w"))
@@ -148,7 +149,6 @@ def start_final_hourly_prices(
     accepted: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 8,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -156,13 +156,12 @@ def start_final_hourly_prices(
 
     Append mode writes a window after the two-hour watermark has passed its
     end, so every row of this table is final; windows still open are only in
-    the keyed table of ``start_hourly_prices``.  The file sink commits each
+    the keyed table of ``start_hourly_prices``, which also says why a
+    micro-batch takes every file there is.  The file sink commits each
     micro-batch exactly once across restarts.
     """
     schema = "market_id string, asset_name string, price decimal(18,2), timestamp timestamp"
-    quotes = spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", files_per_batch).load(
-        accepted
-    )
+    quotes = spark.readStream.format("parquet").schema(schema).load(accepted)
     final = (
         quotes.withWatermark("timestamp", LATE_QUOTE_LIMIT)
         .groupBy("asset_name", F.window("timestamp", "1 hour").alias("w"))

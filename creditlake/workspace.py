@@ -33,7 +33,6 @@ def shared_root(spark: SparkSession) -> str:
                 "that every executor and the driver can reach"
             )
         root = tempfile.mkdtemp(prefix="creditlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
