@@ -78,7 +78,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
     n = top["n"].to_numpy(dtype=np.int64)
     # The class of a word follows from the mass of all that are commoner.
-    share = np.concatenate(([0], np.cumsum(n)[:-1])) / max(1, n.sum())
+    share = (np.cumsum(n) - n) / max(1, n.sum())
     classes = 1 + np.minimum((share * (CLASSES - 1)).astype(np.int64), CLASSES - 2)
     words = top["word"].to_numpy(dtype=np.int64).view(U)
     order = np.argsort(words)
