@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creditlake.operators.graph import component_labels
 from creditlake.operators.sequence import with_previous
 from creditlake.plans import audit, groups, history, hygiene, market
+from creditlake.schemas import LOANS, PLEDGES
 
 from .oracle import assert_matches
 
@@ -138,10 +139,21 @@ def test_added_reports_match_sql(spark, sf001):
     assert_matches(audit.rule_threshold_history(spark, sf001), sf001, audit.RULE_THRESHOLD_HISTORY_SQL)
 
 
-def test_large_exposures_shares_add_up(spark, sf001):
-    rows = groups.large_exposures(spark, sf001, share=float("-inf")).collect()
-    assert abs(sum(r.book_share for r in rows) - 1.0) < 1e-9
-    assert {r.kind for r in rows} <= {"client", "group"}
+def test_large_exposure_shares_count_loans_without_a_client(spark, tmp_path):
+    def table(name, schema, rows):
+        full = [tuple(row.get(c) for c in schema.names) for row in rows]
+        spark.createDataFrame(full, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    file = "raw/loans/2023/01/loans_20230101_s01.xlsx"
+    loans = [("CR1", "C1", 60), ("CR2", "C2", 20), ("CR3", None, 120)]
+    table("loans", LOANS, [
+        {"credit_id": i, "client_id": c, "amount": decimal.Decimal(n), "extract_file": file, "extract_ts": dt.datetime(2023, 1, 1)}
+        for i, c, n in loans
+    ])
+    table("pledges", PLEDGES, [])
+    rows = groups.large_exposures(spark, str(tmp_path), share=0.0).collect()
+    assert {r.exposure_id: round(r.book_share, 9) for r in rows} == {"C1": 0.3, "C2": 0.1}
+    assert {r.kind for r in rows} == {"client"}
 
 
 def test_history_refresh_rebuilds_only_touched_clients(spark, sf001, tmp_path):
