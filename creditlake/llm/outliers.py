@@ -7,7 +7,8 @@ widen the estimate.  A document is an outlier when its Mahalanobis distance exce
 chi-square law allows for ordinary ones.
 
 The estimates are sums and quantiles per group (partial aggregates over rounded values, so one huge
-source costs no more memory than a small one); only they are joined to the documents.
+source costs no more memory than a small one).  They are stored between the steps: Spark then knows how
+small they are and sends them to the documents, so no task receives a whole source.
 
 Odd input: a NULL text counts as empty; rows are judged one by one, so repeated rows or NULL ids give
 repeated verdicts; NULL languages and sources form groups of their own; groups under
@@ -153,30 +154,29 @@ def fit_groups(statistics: DataFrame) -> DataFrame:
     One row per pair of language and source; ``statistics`` should be a stored table, as each step reads it.
     """
     p = len(VECTOR)
-    keys = grouped_key(statistics).checkpoint()
+    keys = stored(grouped_key(statistics), "outlier-groups")
     on = F.col("s.lang").eqNullSafe(F.col("k.lang")) & F.col("s.source").eqNullSafe(F.col("k.source"))
     rows = statistics.filter(~F.col("base_failed")).alias("s").join(keys.alias("k"), on).select("grp", *VECTOR)
     medians = rows.groupBy("grp").agg(
         F.count("*").alias("n"), *[F.percentile(x, F.lit(0.5)).alias(f"m{i}") for i, x in enumerate(VECTOR)]
     )
     start = [F.lit(v if i == j else 0.0).alias(f"l{i}{j}") for i, v in enumerate(VECTOR.values()) for j in range(i + 1)]
-    model = medians.filter(F.col("n") >= LEAST_GROUP).select("grp", *[f"m{i}" for i in range(p)], *start).checkpoint()
+    model = stored(medians.filter(F.col("n") >= LEAST_GROUP).select("grp", *[f"m{i}" for i in range(p)], *start), "outlier-estimates")
     # Rounding bounds the number of distinct values, so the quantile is exact in little memory.
     near = F.round(F.log1p(_distance(p)), 3)
     for step in range(STEPS + 1):
-        placed = rows.join(model, "grp").select("grp", *VECTOR, near.alias("near"))
-        reach = placed.groupBy("grp").agg(F.percentile("near", F.lit(CORE_SHARE)).alias("reach"))
-        if step == STEPS:
-            model = model.join(reach, "grp")
-        else:
-            core = placed.join(reach, "grp").filter(F.col("near") <= F.col("reach"))
-            model = _moments(core.groupBy("grp"), p).checkpoint()
+        reach = rows.join(model, "grp").groupBy("grp").agg(F.percentile(near, F.lit(CORE_SHARE)).alias("reach"))
+        model = stored(model.join(reach, "grp"), "outlier-estimates")
+        if step < STEPS:
+            core = rows.join(model, "grp").filter(near <= F.col("reach"))
+            model = stored(_moments(core.groupBy("grp"), p), "outlier-estimates")
     scale = F.greatest(F.lit(1.0), F.expm1("reach") / chi_square(CORE_SHARE, p))
     factors = [f"l{i}{j}" for i in range(p) for j in range(i + 1)]
-    return keys.join(model, "grp").select(
+    fitted = keys.join(model, "grp").select(
         F.col("lang").alias("fit_lang"), F.col("source").alias("fit_source"),
         *[f"m{i}" for i in range(p)], *factors, scale.alias("scale"),
-    ).checkpoint()
+    )
+    return stored(fitted, "outlier-estimates")
 
 
 def judge(statistics: DataFrame, fitted: DataFrame) -> DataFrame:
@@ -185,15 +185,13 @@ def judge(statistics: DataFrame, fitted: DataFrame) -> DataFrame:
     p = len(VECTOR)
     judged = statistics.join(fitted, on, "left").withColumn("distance", _distance(p) / F.col("scale"))
     ordinary = F.coalesce(F.col("distance") <= chi_square(1 - TAIL, p), F.lit(True))
-    # One expression over both sides of the join: a filter on it then stays above the text statistics.
     return judged.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(ordinary)).drop(*fitted.columns)
 
 
 def keep_ordinary(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the fixed rules and are no outliers, with the columns of ``docs``."""
-    statistics = text_statistics(docs)
-    fitted = fit_groups(stored(statistics.drop("row"), "text-statistics"))
-    return judge(statistics, fitted).filter("kept").select("row.*")
+    statistics = stored(text_statistics(docs), "text-statistics")
+    return judge(statistics, fit_groups(statistics)).filter("kept").select("row.*")
 
 
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
