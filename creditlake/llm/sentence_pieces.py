@@ -80,38 +80,50 @@ class PieceCoder:
         np.cumsum(mix(codes.astype(U) + U(1)) * self.up[: codes.shape[1]], axis=1, out=sums[:, 1:])
         return sums
 
-    def _look_up(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Places in the sorted pieces of the parts between ``starts`` and ``ends``, or -1."""
-        h = (np.take_along_axis(sums, ends, 1) - np.take_along_axis(sums, starts, 1)) * self.down[starts]
+    def _look_up(self, sums: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Places in the sorted pieces of what lies between ``starts`` and ``ends`` in ``rows``, or -1."""
+        h = (sums[rows, ends] - sums[rows, starts]) * self.down[starts]
         k = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
         return np.where(self.hashes[k] == h, k, -1)
 
+    def _pair_scores(self, sums: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        k = self._look_up(sums, rows, starts, ends)
+        return np.where(k >= 0, self.scores[k], -np.inf)
+
     def _merge_equal(self, units: list[str]) -> None:
-        """Encodes equally long units together."""
+        """Encodes equally long units together; a merge changes the scores of its two neighbours alone."""
         sums, rows = self._sums(self._codes(units)), np.arange(len(units))
-        length = len(units[0])
-        bounds = np.tile(np.arange(length + 1), (len(units), 1))
+        bounds = np.tile(np.arange(len(units[0]) + 1), (len(units), 1))
+        scores = self._pair_scores(sums, rows[:, None], bounds[:, :-2], bounds[:, 2:])
         while len(rows):
-            if bounds.shape[1] > 2:
-                k = self._look_up(sums[rows], bounds[:, :-2], bounds[:, 2:])
-                scores = np.where(k >= 0, self.scores[k], -np.inf)
-                best = np.argmax(scores, axis=1)
-                merging = scores[np.arange(len(rows)), best] > -np.inf
-            else:
-                best, merging = np.zeros(len(rows), dtype=np.int64), np.zeros(len(rows), dtype=bool)
+            pairs = scores.shape[1]
+            best = np.argmax(scores, axis=1) if pairs else np.zeros(len(rows), dtype=np.int64)
+            merging = scores[np.arange(len(rows)), best] > -np.inf if pairs else np.zeros(len(rows), dtype=bool)
             if not merging.all():
-                done = ~merging
-                found = self._look_up(sums[rows[done]], bounds[done, :-1], bounds[done, 1:])
-                for row, parts, ks in zip(rows[done].tolist(), bounds[done], found):
-                    unit = units[row]
-                    if (ks >= 0).all():
-                        self.known[unit] = self.ids[ks].tobytes()
-                    else:
-                        self.known[unit] = self._join([unit[a:b] for a, b in zip(parts[:-1], parts[1:])])
-            rows, bounds, best = rows[merging], bounds[merging], best[merging]
-            keep = np.ones(bounds.shape, dtype=bool)
-            keep[np.arange(len(rows)), best + 1] = False
-            bounds = bounds[keep].reshape(len(rows), bounds.shape[1] - 1)
+                self._remember(units, sums, rows[~merging], bounds[~merging])
+                rows, bounds, scores, best = rows[merging], bounds[merging], scores[merging], best[merging]
+            if not len(rows):
+                return
+            each = np.arange(len(rows))
+            left = np.ones(bounds.shape, dtype=bool)
+            left[each, best + 1] = False
+            bounds = bounds[left].reshape(len(rows), pairs + 1)
+            left = np.ones(scores.shape, dtype=bool)
+            left[each, best] = False
+            scores = scores[left].reshape(len(rows), pairs - 1)
+            for pair in (best - 1, best):
+                i = np.flatnonzero((pair >= 0) & (pair < pairs - 1))
+                k = pair[i]
+                scores[i, k] = self._pair_scores(sums, rows[i], bounds[i, k], bounds[i, k + 2])
+
+    def _remember(self, units: list[str], sums: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> None:
+        """Keeps the ids of units whose parts are final."""
+        found = self._look_up(sums, rows[:, None], bounds[:, :-1], bounds[:, 1:])
+        whole = (found >= 0).all(axis=1)
+        ids, size = self.ids[found[whole]].tobytes(), self.ids.itemsize * found.shape[1]
+        self.known.update((units[row], ids[k * size : (k + 1) * size]) for k, row in enumerate(rows[whole].tolist()))
+        for row, parts in zip(rows[~whole].tolist(), bounds[~whole].tolist()):
+            self.known[units[row]] = self._join([units[row][a:b] for a, b in zip(parts[:-1], parts[1:])])
 
     def _join(self, parts: list[str]) -> bytes:
         out = [np.array([self.ids_of[p]], np.int32) if p in self.ids_of else self.byte_ids[np.frombuffer(p.encode(), np.uint8)] for p in parts]
