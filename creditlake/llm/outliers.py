@@ -11,9 +11,10 @@ source costs no more memory than a small one).  They are stored between the step
 small they are and sends them to the documents, so no task receives a whole source.
 
 Odd input: a NULL text counts as empty; rows are judged one by one, so repeated rows or NULL ids give
-repeated verdicts; NULL languages and sources form groups of their own; groups under
-``LEAST_GROUP`` documents are pooled by language, then altogether, and what is still smaller is
-judged by the fixed rules alone.
+repeated verdicts; NULL languages and sources form groups of their own; groups under ``LEAST_GROUP``
+documents that pass the fixed rules are pooled by language, then altogether, and what is still smaller
+is judged by the estimate over its whole language or, where that is small too, over all documents.
+Only when fewer than ``LEAST_GROUP`` documents pass altogether do the fixed rules decide alone.
 """
 
 from __future__ import annotations
@@ -134,20 +135,33 @@ def _moments(grouped, p: int) -> DataFrame:
     return _with_factor(grouped.agg(*means, *covariances), p)
 
 
+def _group(kind: str, *columns: str) -> Column:
+    return F.to_json(F.struct(F.lit(kind).alias("kind"), *columns))
+
+
 def grouped_key(statistics: DataFrame) -> DataFrame:
-    """``(lang, source, grp)``: the group that estimates each pair, pooled where it has few documents."""
-    pairs = statistics.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    """``(lang, source, grp)``: the group whose estimate judges each pair, a wider one where few documents pass the fixed rules."""
+    pairs = statistics.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
     small = F.when(F.col("n") < LEAST_GROUP, F.col("n")).otherwise(0)
-    by_lang = pairs.groupBy(F.col("lang").alias("pooled_lang")).agg(F.sum(small).alias("pooled"))
-    joined = pairs.join(by_lang, F.col("lang").eqNullSafe(F.col("pooled_lang")))
+    by_lang = pairs.groupBy(F.col("lang").alias("pooled_lang")).agg(F.sum(small).alias("pooled"), F.sum("n").alias("spoken"))
+    left = by_lang.agg(F.sum(F.when(F.col("pooled") < LEAST_GROUP, F.col("pooled"))).alias("left"))
+    joined = pairs.join(by_lang, F.col("lang").eqNullSafe(F.col("pooled_lang"))).crossJoin(left)
     group = (
-        F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.struct("lang", "source")))
-        .when(F.col("pooled") >= LEAST_GROUP, F.to_json(F.struct("lang")))
-        .otherwise("{}")
+        F.when(F.col("n") >= LEAST_GROUP, _group("pair", "lang", "source"))
+        .when(F.col("pooled") >= LEAST_GROUP, _group("small of language", "lang"))
+        .when(F.col("left") >= LEAST_GROUP, _group("small"))
+        .when(F.col("spoken") >= LEAST_GROUP, _group("language", "lang"))
+        .otherwise(_group("all"))
     )
     return joined.select("lang", "source", group.alias("grp"))
 
 
+def group_members(keys: DataFrame) -> DataFrame:
+    """``(lang, source, grp)``: the pairs whose documents each group in ``keys`` is estimated from."""
+    groups = F.array_distinct(F.array("grp", _group("language", "lang"), _group("all")))
+    return keys.select("lang", "source", F.explode(groups).alias("grp")).join(keys.select("grp").distinct(), "grp", "left_semi")
+
+
 def fit_groups(statistics: DataFrame) -> DataFrame:
     """The estimate of every group: ``lang, source``, centre, factor and the scale of its distances.
 
@@ -155,8 +169,9 @@ def fit_groups(statistics: DataFrame) -> DataFrame:
     """
     p = len(VECTOR)
     keys = stored(grouped_key(statistics), "outlier-groups")
+    members = stored(group_members(keys), "outlier-members")
     on = F.col("s.lang").eqNullSafe(F.col("k.lang")) & F.col("s.source").eqNullSafe(F.col("k.source"))
-    rows = statistics.filter(~F.col("base_failed")).alias("s").join(keys.alias("k"), on).select("grp", *VECTOR)
+    rows = statistics.filter(~F.col("base_failed")).alias("s").join(members.alias("k"), on).select("grp", *VECTOR)
     medians = rows.groupBy("grp").agg(
         F.count("*").alias("n"), *[F.percentile(x, F.lit(0.5)).alias(f"m{i}") for i, x in enumerate(VECTOR)]
     )
