@@ -27,8 +27,6 @@ SHINGLE = 5
 LEAST_PERCENT = 80
 RADIUS = 20
 BITS_PER_BLOCK = 3
-#: Windows are placed by the first shared shingles of a run, more than one in case the filter errs.
-ANCHORS = 3
 
 
 def _shingles(w: Column) -> Column:
@@ -61,24 +59,24 @@ def _blocks(fingerprint: Column) -> Column:
 def quoted_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(text_key, item_id, similarity)``: texts of ``docs``, by ``xxhash64(text)``, and the items they quote."""
     listed = stored(with_shingles(items, "item_id", "text").filter(F.size("s") > 0).select("item_id", "s", F.size("s").alias("n")), "items")
-    placed = listed.select("item_id", "n", F.posexplode("s").alias("place", "h"))
+    placed = listed.select("item_id", "s", "n", F.posexplode("s").alias("place", "h"))
     known = placed.groupBy("h").agg(F.countDistinct("item_id").alias("items"))
     found = bloom(known, "h", bits_per_key=128)
-    reach = listed.agg(F.max("n")).first()[0] or 0
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     s, hit = F.col("s"), F.col("hit")
     hits = with_shingles(texts, "text_key").select("*", F.filter(F.transform(s, lambda h, i: F.when(found.has(h), i)), lambda i: i.isNotNull()).alias("hit"))
-    # A hit that follows ANCHORS others without a gap places the same windows as they do.
-    anchors = F.filter(hit, lambda i, k: (k < ANCHORS) | (F.get(hit, k - ANCHORS) != i - ANCHORS))
     # A filter on the hits would move below the word split and repeat it for every word; one on exploded rows stays here.
-    near = hits.select("text_key", "s", F.explode_outer(anchors).alias("i")).filter("i is not null").select(
-        "text_key", "i", F.get(s, F.col("i")).alias("h"), F.greatest(F.col("i") - reach, F.lit(0)).alias("from"),
-        F.slice(s, F.greatest(F.col("i") - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("around"),
+    near = hits.select("text_key", "s", F.explode_outer(hit).alias("i")).filter("i is not null").select(
+        "text_key", "s", "i", F.get(s, F.col("i")).alias("h"), F.get(s, F.col("i") - 1).alias("previous")
     )
-    start = F.greatest(F.col("i") - F.col("place"), F.lit(0))
-    window = F.slice("around", start - F.col("from") + 1, F.col("n"))
-    windows = near.join(placed.select("h", "place", "n").distinct(), "h").select("text_key", "n", F.array_distinct(window).alias("window")).distinct()
+    places = placed.select("h", "place", "n", F.get(s, F.col("place") - 1).alias("before")).distinct()
+    # Where text and item also agree one shingle earlier, that one places the same window.
+    first = F.coalesce(F.col("previous") != F.col("before"), F.lit(True))
+    window = F.slice("s", F.greatest(F.col("i") - F.col("place"), F.lit(0)) + 1, F.col("n"))
+    # Items are a list: sent to the texts, so that no text is shuffled for each of its hits.
+    placing = near.join(F.broadcast(places), (near["h"] == places["h"]) & first)
+    windows = placing.select("text_key", "n", F.array_distinct(window).alias("window")).distinct()
     windows = windows.withColumn("print", simhash(F.col("window")))
     windows = stored(windows, "windows")
 
