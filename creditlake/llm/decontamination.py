@@ -5,7 +5,7 @@ some item.  Each window has a 63-bit SimHash of its shingles.  Fingerprints with
 an item's agree in at least one of ``RADIUS + 1`` blocks, so looking up every block finds all of them.
 Candidates are then judged exactly: the weight of the distinct shingles that window and item share
 must reach 80 % of the weight of all their shingles, where a shingle counts one over the number of
-items that hold it.
+different item texts that hold it, and one that the item lacks no more than the item's average.
 
 Items are a list and are read as one; documents are never joined with each other, and only windows
 near shared words leave their rows.
@@ -60,7 +60,7 @@ def quoted_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(text_key, item_id, similarity)``: texts of ``docs``, by ``xxhash64(text)``, and the items they quote."""
     listed = stored(with_shingles(items, "item_id", "text").filter(F.size("s") > 0).select("item_id", "s", F.size("s").alias("n")), "items")
     placed = listed.select("item_id", "s", "n", F.posexplode("s").alias("place", "h"))
-    known = placed.groupBy("h").agg(F.countDistinct("item_id").alias("items"))
+    known = placed.groupBy("h").agg((1 / F.countDistinct(F.xxhash64("s"))).alias("weight"))
     found = bloom(known, "h", bits_per_key=128)
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
@@ -80,13 +80,16 @@ def quoted_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     windows = windows.withColumn("print", simhash(F.col("window")))
     windows = stored(windows, "windows")
 
-    prints = listed.select("item_id", "n", F.array_distinct("s").alias("item")).withColumn("item_print", simhash(F.col("item")))
+    usual = placed.select(F.xxhash64("s").alias("passage"), "h").distinct().join(known, "h").groupBy("passage").agg(F.avg("weight").alias("usual"))
+    prints = listed.join(usual, F.xxhash64("s") == F.col("passage")).select("item_id", "n", F.array_distinct("s").alias("item"), "usual")
+    prints = stored(prints.withColumn("item_print", simhash(F.col("item"))), "item-prints")
     by_block = windows.select("text_key", "n", "window", "print", F.explode(_blocks(F.col("print"))).alias("block"))
     close = by_block.join(prints.withColumn("block", F.explode(_blocks(F.col("item_print")))), ["n", "block"])
-    close = close.filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select("text_key", "item_id", "window", "item").distinct()
+    close = close.filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select("text_key", "item_id", "window", "item", "usual").distinct()
 
-    shared = F.array_contains("window", F.col("h")) & F.array_contains("item", F.col("h"))
-    weight = 1 / F.coalesce("items", F.lit(1))
+    in_item = F.array_contains("item", F.col("h"))
+    weight = F.when(in_item, F.col("weight")).otherwise(F.least(F.coalesce("weight", F.lit(1.0)), "usual"))
+    shared = in_item & F.array_contains("window", F.col("h"))
     each = close.select("*", F.explode(F.array_union("window", "item")).alias("h")).join(known, "h", "left")
     judged = each.groupBy("text_key", "item_id", F.xxhash64("window").alias("w")).agg(
         (F.sum(F.when(shared, weight).otherwise(0.0)) / F.sum(weight)).alias("similarity")
