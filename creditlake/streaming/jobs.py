@@ -20,8 +20,6 @@ from creditlake.schemas import LOANS, QUOTES
 
 # Quotes arriving more than this after their event time are not accepted for prices.
 LATE_QUOTE_LIMIT = "2 hours"
-# Watermark delay for de-duplicating re-sent quotes on arrival time.
-RESEND_WINDOW = "1 day"
 
 
 def _source(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
@@ -46,15 +44,13 @@ def start_quotes_to_bronze(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Append the quote feed to Bronze, dropping re-sent market_ids across micro-batches.
+    """Append every delivery of the quote feed to Bronze, however late it comes.
 
-    Re-sends are identical rows, so they share their arrival time; the
-    de-duplication state is keyed by market_id and bounded by a watermark on
-    ``received_ts``, which the feed delivers in order.
+    Re-sent quotes are stored as delivered; ``read_bronze_quotes`` gives each
+    quote once.  So no state is kept, and none has to be bounded by dropping rows.
     """
     quotes = _source(spark, source, QUOTES, files_per_batch)
-    unique = quotes.withWatermark("received_ts", RESEND_WINDOW).dropDuplicatesWithinWatermark(["market_id"])
-    out = unique.select(
+    out = quotes.select(
         *QUOTES.names,
         F.lit("quotes").alias("_dataset_name"),
         F.current_timestamp().alias("_ingestion_ts"),
@@ -64,6 +60,13 @@ def start_quotes_to_bronze(
     return _trigger(writer, available_now, interval).start(bronze)
 
 
+def read_bronze_quotes(spark: SparkSession, bronze: str) -> DataFrame:
+    """The quotes in Bronze without re-sends; those without a market_id are told apart by all their columns."""
+    quotes = spark.read.parquet(bronze)
+    unnamed = F.when(F.col("market_id").isNull(), F.struct(*QUOTES.names))
+    return quotes.withColumn("_unnamed", unnamed).dropDuplicates(["market_id", "_unnamed"]).drop("_unnamed")
+
+
 def start_accepted_quotes(
     spark: SparkSession,
     source: str,

@@ -48,11 +48,23 @@ def test_quotes_reach_bronze_once_across_restarts(spark, tmp_path):
     land(spark, SECOND, QUOTES, landing, tmp_path)
     finish(jobs.start_quotes_to_bronze(spark, landing, bronze, ck))
     finish(jobs.start_quotes_to_bronze(spark, landing, bronze, ck))
-    rows = spark.read.parquet(bronze).collect()
+    rows = jobs.read_bronze_quotes(spark, bronze).collect()
     assert sorted(r.market_id for r in rows) == ["M1", "M2", "M3", "M4", "M5", "M6"]
     assert {r._dataset_name for r in rows} == {"quotes"}
 
 
+def test_quotes_delivered_days_late_reach_bronze(spark, tmp_path):
+    landing, bronze, ck = str(tmp_path / "in"), str(tmp_path / "bronze"), str(tmp_path / "ck")
+    # Made-up quotes: two without an id, and one held back by an outage of three days.
+    outage = ts(10) - dt.timedelta(days=3)
+    unnamed = [quote(None, "X", D(price), ts(10), ts(10, 1)) for price in ("1.00", "2.00")]
+    for rows in (FIRST + unnamed, SECOND, [quote("M0", "X", D("4.00"), outage, outage), unnamed[0]]):
+        land(spark, rows, QUOTES, landing, tmp_path)
+        finish(jobs.start_quotes_to_bronze(spark, landing, bronze, ck))
+    found = [r.market_id for r in jobs.read_bronze_quotes(spark, bronze).collect()]
+    assert sorted(found, key=str) == ["M0", "M1", "M2", "M3", "M4", "M5", "M6", None, None]
+
+
 def test_late_quotes_never_overwrite_newer_prices(spark, tmp_path):
     landing, table, ck = str(tmp_path / "in"), str(tmp_path / "latest"), str(tmp_path / "ck")
     land(spark, FIRST, QUOTES, landing, tmp_path)
