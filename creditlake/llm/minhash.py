@@ -8,9 +8,10 @@
 3. Every member of a bucket is paired with one centre, the member that shares most buckets with others,
    which in a group of edited copies is the original.  So pairs grow with the members, not their square.
 4. Where a bucket still holds several groups, members outside its largest group are compared with those
-   of other groups, first by the signatures; a group's own members never are.
+   of other groups, once however many buckets they share; a group's own members never are.
 
-Two bits a bin estimate the overlap of a pair, wide enough not to lose links; full sets decide.
+Before its texts are read, a pair must agree in size, in a bitmap of its shingles, whose differing bits
+bound the differing shingles from below, and in two bits a bin, with room for chance; full sets decide.
 
 Odd input: texts without words have an empty set and link with nothing; with fewer than five words the
 whole sequence is the one shingle.  Rows are judged by their text, so repeated rows and NULL ids stay rows
@@ -35,9 +36,12 @@ from creditlake.llm.texts import documents, stored
 PERCENT = 85
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-#: Bins that may differ in two bits: linked sets expect 15 of 128 and exceed this about once in 10**8 times.
-MOST_DIFFERING = 38
-SKETCH = ("low_0", "low_1", "high_0", "high_1")
+#: Bins that may differ in two bits: linked sets expect 15 of 128 and exceed this about once in 10**7 times.
+MOST_DIFFERING = 36
+#: Bits of the bitmap of shingles: enough for sets of some hundred; those of larger sets overlap more and bound less.
+MAP_BITS = 1024
+MAP = [f"map_{k}" for k in range(MAP_BITS // 64)]
+SKETCH = ["low_0", "low_1", "high_0", "high_1", *MAP]
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -77,6 +81,13 @@ def two_bits(bins: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=2, bitorder="little").reshape(len(bins), -1).view(np.int64)
 
 
+def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """One bit per shingle, as whole words, a row for each set."""
+    bits = np.zeros((len(sets), MAP_BITS), dtype=bool)
+    bits[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), (np.concatenate(sets) >> U(20)) & U(MAP_BITS - 1)] = True
+    return np.packbits(bits, axis=1, bitorder="little").view(np.int64)
+
+
 def _signed(batches: Batches) -> Batches:
     hasher, seen = WordHasher(), set()
     for block in blocks(batches, "text"):
@@ -86,8 +97,9 @@ def _signed(batches: Batches) -> Batches:
         new = [i for i, p in enumerate(prints) if p is not None and not (p in seen or seen.add(p))]
         bands, bits = np.empty((0, BANDS), U), np.empty((0, len(SKETCH)), np.int64)
         if new:
-            bins = signatures([sets[i] for i in new])
-            bands, bits = band_hashes(bins), two_bits(bins)
+            first = [sets[i] for i in new]
+            bins = signatures(first)
+            bands, bits = band_hashes(bins), np.hstack((two_bits(bins), bitmaps(first)))
         at = np.full(len(sets), -1)
         at[new] = np.arange(len(new))
         at = pa.array(at, mask=at < 0)
@@ -100,8 +112,14 @@ def _signed(batches: Batches) -> Batches:
 def _may_link(x: str, y: str) -> Column:
     """Whether classes named by the suffixes ``x`` and ``y`` agree enough in size and signature."""
     a, b = F.col(f"n_shingles{x}"), F.col(f"n_shingles{y}")
-    differing = [F.bit_count(F.col(f"low_{k}{x}").bitwiseXOR(F.col(f"low_{k}{y}")).bitwiseOR(F.col(f"high_{k}{x}").bitwiseXOR(F.col(f"high_{k}{y}")))) for k in (0, 1)]
-    return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b)) & (differing[0] + differing[1] <= MOST_DIFFERING)
+
+    def apart(column: str) -> Column:
+        return F.col(f"{column}{x}").bitwiseXOR(F.col(f"{column}{y}"))
+
+    bins = sum((F.bit_count(apart(f"low_{k}").bitwiseOR(apart(f"high_{k}"))) for k in (0, 1)), F.lit(0))
+    shingles = sum((F.bit_count(apart(c)) for c in MAP), F.lit(0))
+    # Sets that share a part p of their union differ in (1 - p) / (1 + p) of their summed sizes.
+    return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b)) & (bins <= MOST_DIFFERING) & ((100 + PERCENT) * shingles <= (100 - PERCENT) * (a + b))
 
 
 def _ordered_pairs(pairs: DataFrame) -> DataFrame:
@@ -131,16 +149,18 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     stars = stored(_ordered_pairs(stars), "minhash-stars")
     links = linked_pairs(stars, texts, PERCENT)
 
+    shared = members.groupBy("class").agg(F.collect_list("bucket").alias("buckets"))
     grouped = members.select("bucket", "class").join(components(links).toDF("class", "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     groups = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
     mixed = groups.agg(F.count("*").alias("groups"), F.max(F.struct("n", "root"))["root"].alias("largest")).filter("groups > 1")
     # Linked sets differ in size by 15 % at most: the larger one lies in the same band of sizes or in the next.
     size = F.floor(F.log("n_shingles") / -math.log(PERCENT / 100)).cast("int")
-    open_ = stored(grouped.join(mixed.select("bucket", "largest"), "bucket").join(classes.drop("least_id"), "class").withColumn("size", size), "minhash-open")
+    open_ = stored(grouped.join(mixed.select("bucket", "largest"), "bucket").join(classes.drop("least_id"), "class").join(shared, "class").withColumn("size", size), "minhash-open")
     outside = open_.filter("root <> largest").withColumn("size", F.explode(F.array(F.col("size") - 1, F.col("size"), F.col("size") + 1)))
-    every = open_.select("bucket", "size", *[F.col(c).alias(f"{c}_other") for c in ("class", "root", "row_key", "n_shingles", *SKETCH)]).withColumnRenamed("class_other", "other")
+    every = open_.select("bucket", "size", *[F.col(c).alias(f"{c}_other") for c in ("class", "root", "buckets", "row_key", "n_shingles", *SKETCH)]).withColumnRenamed("class_other", "other")
     once = (F.col("root_other") == F.col("largest")) | (F.col("class") < F.col("other"))
-    rest = outside.join(every, ["bucket", "size"]).filter((F.col("root") != F.col("root_other")) & once & _may_link("", "_other"))
+    first = F.array_min(F.array_intersect("buckets", "buckets_other")) == F.col("bucket")
+    rest = outside.join(every, ["bucket", "size"]).filter((F.col("root") != F.col("root_other")) & once & _may_link("", "_other") & first)
     rest = _ordered_pairs(rest).join(stars.select("a", "b"), ["a", "b"], "left_anti")
     links = links.union(linked_pairs(rest, texts, PERCENT))
 
