@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Most bits of a filter (32 MB); more keys than that belong in a join.
+#: Most bits of a filter (32 MB); with more keys than these suit, more others pass.
 MOST_BITS = 1 << 28
 
 
@@ -31,11 +31,9 @@ class Bloom:
         return reduce(lambda a, b: a & b, found)
 
 
-def bloom(keys: DataFrame, column: str, bits_per_key: int = 16, hashes: int = 3) -> Bloom:
+def bloom(keys: DataFrame, column: str, bits_per_key: float = 16, hashes: int = 3) -> Bloom:
     """A filter over the 64-bit hashes in ``column`` of ``keys``."""
-    bits = 1 << max(6, (bits_per_key * keys.count() - 1).bit_length())
-    if bits > MOST_BITS:
-        raise ValueError(f"a list of this size needs {bits >> 23} MB as a filter")
+    bits = min(MOST_BITS, 1 << max(6, (int(bits_per_key * keys.count()) - 1).bit_length()))
     empty = Bloom(F.array(), bits, hashes)
     place = keys.select(F.explode(F.array(*empty.places(F.col(column)))).alias("p"))
     bit = F.expr("shiftleft(1L, cast(p & 63 as int))")

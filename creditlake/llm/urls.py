@@ -3,18 +3,21 @@
 The first filter holds the listed keys.  The second holds those keys of the corpus that the first
 takes for listed by mistake, the third the listed keys that the second takes for such mistakes, and
 so on until none is left.  As every key that the corpus can ask for took part, the answer is exact,
-and pages are judged without a join.
+and pages are judged without a join.  Every level hashes anew, so about half of its keys stay out of the
+next one; the first is so strict that its mistakes are no more than the list, whatever the corpus.
 
 A key is a host or a parent domain followed by the start of a path (``example.net/en/``), or a single
 word of a host name (``casino``).  The longest rule that fits decides; without a rule, a page is
 blocked when its host holds a blocked word.
 
 Odd input: a NULL URL or one without ``://`` has an empty host and path and is allowed; an empty path
-fits no rule; repeated rows are judged alike; of equally long rules, a blocking one wins.
+fits no rule; repeated rows are judged alike; of equally long rules, a blocking one wins; rules that are
+NULL or hold no ``/`` fit nothing.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,9 +39,8 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", F.translate(F.regexp_extract(url, parts, 1), upper, upper.lower()).alias("host"), F.regexp_extract(url, parts, 2).alias("path"))
 
 
-def rule_keys(rules: dict[str, str]) -> Column:
-    """All keys under which a rule for the page could be listed: domains by starts of the path as long as some rule's."""
-    lengths = sorted({len(r) - r.index("/") for r in rules})
+def rule_keys(lengths: list[int]) -> Column:
+    """All keys under which a rule for the page could be listed: domains by starts of the path of the given ``lengths``."""
     labels = F.split("host", "\\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]), lambda p: p.isNotNull())
@@ -49,20 +51,26 @@ def host_words() -> Column:
     return F.filter(F.split("host", "[.-]"), lambda w: w != "")
 
 
-def cascade(universe: DataFrame, listed: list[str]) -> list[Bloom]:
-    """Filters that tell the ``listed`` keys from all others of ``universe`` (column ``key``, distinct)."""
-    keys = universe.select(F.xxhash64("key").alias("h"), F.col("key").isin(listed).alias("listed"))
-    levels: list[Bloom] = []
-    inside, outside = keys.filter("listed"), keys.filter("not listed")
+def cascade(universe: DataFrame, listed: DataFrame) -> list[Bloom]:
+    """Filters that tell the ``listed`` keys from all others of ``universe`` (columns ``key``; distinct)."""
+    inside = stored(universe.join(listed, "key", "left_semi"), "listed-keys")
+    outside, levels = universe.join(listed, "key", "left_anti"), []
+    # Of so many others, no more than half as many as are listed pass; later levels let half of them pass.
+    hashes = max(1, math.ceil(math.log2(2 * max(1, universe.count()) / max(1, inside.count()))))
     while not inside.isEmpty():
-        levels.append(bloom(inside, "h"))
-        inside, outside = outside.filter(levels[-1].has(F.col("h"))), inside
+        level = bloom(inside.select(_hash(F.col("key"), len(levels)).alias("h")), "h", 1.5 * hashes, hashes)
+        passed = outside.filter(level.has(_hash(F.col("key"), len(levels))))
+        inside, outside, hashes = stored(passed, "passed-keys"), inside, 1
+        levels.append(level)
     return levels
 
 
+def _hash(key: Column, level: int) -> Column:
+    return F.xxhash64(key, F.lit(level))
+
+
 def is_listed(levels: list[Bloom], key: Column) -> Column:
-    h = F.xxhash64(key)
-    return reduce(lambda deeper, level: level.has(h) & ~deeper, reversed(levels), F.lit(False))
+    return reduce(lambda deeper, k: levels[k].has(_hash(key, k)) & ~deeper, reversed(range(len(levels))), F.lit(False))
 
 
 def _longest(keys: Column, levels: list[Bloom]) -> Column:
@@ -70,12 +78,17 @@ def _longest(keys: Column, levels: list[Bloom]) -> Column:
     return F.array_max(F.transform(found, lambda k: F.struct(F.length(k).alias("n"), k.alias("rule"))))
 
 
-def judge_pages(pages: DataFrame, rules: dict[str, str], blocked_words: tuple[str, ...]) -> DataFrame:
-    """Host, path, deciding rule and verdict of every row of ``pages``."""
-    placed = with_host_and_path(pages).select("*", rule_keys(rules).alias("keys"), host_words().alias("words"))
+def judge_pages(pages: DataFrame, rules: DataFrame, blocked_words: DataFrame) -> DataFrame:
+    """Host, path, deciding rule and verdict of every row of ``pages``.
+
+    rules: ``rule, verdict`` (``block`` or ``allow``); blocked_words: ``word``.
+    """
+    rules = rules.filter("instr(rule, '/') > 0")
+    lengths = sorted(r.n for r in rules.select((F.length("rule") - F.instr("rule", "/") + 1).alias("n")).distinct().collect())
+    placed = with_host_and_path(pages).select("*", rule_keys(lengths or [1]).alias("keys"), host_words().alias("words"))
     distinct = {c: stored(placed.select(F.explode(c).alias("key")).distinct(), "url-keys") for c in ("keys", "words")}
-    block, allow = (cascade(distinct["keys"], [k for k, v in rules.items() if v == verdict]) for verdict in ("block", "allow"))
-    words = cascade(distinct["words"], list(blocked_words))
+    block, allow = (cascade(distinct["keys"], rules.filter(F.col("verdict") == verdict).select(F.col("rule").alias("key"))) for verdict in ("block", "allow"))
+    words = cascade(distinct["words"], blocked_words.select(F.col("word").alias("key")))
     found = placed.select(
         "page_id", "host", "path", _longest(F.col("keys"), block).alias("block"), _longest(F.col("keys"), allow).alias("allow"),
         F.exists("words", lambda w: is_listed(words, w)).alias("bad_word"),
@@ -89,4 +102,6 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], blocked_words: tuple[st
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict on every page's URL."""
-    return judge_pages(spark.read.parquet(f"{tables_dir}/pages.parquet"), RULES, BLOCKED_WORDS)
+    rules = spark.createDataFrame(list(RULES.items()), "rule string, verdict string")
+    words = spark.createDataFrame([(w,) for w in BLOCKED_WORDS], "word string")
+    return judge_pages(spark.read.parquet(f"{tables_dir}/pages.parquet"), rules, words)
