@@ -1,22 +1,26 @@
 """Benchmark decontamination: finds documents that quote benchmark items.
 
 A document is cut into windows as long as an item, placed where it shares five words in a row with
-some item.  Each window has a 63-bit SimHash of its shingles.  Fingerprints within ``RADIUS`` bits of
-an item's agree in at least one of ``RADIUS + 1`` blocks, so looking up every block finds all of them.
-Candidates are then judged exactly: the weight of the distinct shingles that window and item share
-must reach 80 % of the weight of all their shingles, where a shingle counts one over the number of
-different item texts that hold it, and one that the item lacks no more than the item's average.
+some item.  Each window has a SimHash of its shingles, in which a shingle votes with its weight: one over
+the number of different item texts that hold it, so an introduction that many items share tells little.
+Fingerprints within ``RADIUS`` bits of an item's agree in at least one of ``RADIUS + 1`` blocks, so looking
+up every block finds all of them.  Candidates are then judged exactly: the weight of the distinct shingles
+that window and item share must reach 80 % of the weight of all their shingles; one that the item lacks
+counts no more than the item's average.  Of windows that just reach this, about one in three hundred has
+a fingerprint outside the radius; closer ones are found practically always.
 
 Items are a list and are read as one; documents are never joined with each other, and only windows
 near shared words leave their rows.
 
 Odd input: NULL and empty texts quote nothing; documents are judged by their text, so repeated rows
-and NULL ids are judged alike; items under five words are too short to tell and are not searched;
+and NULL ids are judged alike; an item under five words is quoted only by a text of just these words;
 repeated items are each reported.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,34 +29,39 @@ from creditlake.llm.texts import documents, stored, words
 
 SHINGLE = 5
 LEAST_PERCENT = 80
-RADIUS = 20
-BITS_PER_BLOCK = 3
+BITS, RADIUS = 63, 17
+#: Places of item shingles that are sent to every task; more are joined like any table.
+MOST_SENT = 1 << 20
 
 
 def _shingles(w: Column) -> Column:
     hashes = F.transform(F.sequence(F.lit(0), F.size(w) - SHINGLE), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)]))
-    return F.when(F.size(w) >= SHINGLE, hashes).otherwise(F.array().cast("array<bigint>"))
+    whole = F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
+    return F.when(F.size(w) >= SHINGLE, hashes).otherwise(whole)
 
 
 def with_shingles(texts: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` and the hashes of all five-word runs, in order, of the lower-cased ``text``."""
+    """``keep`` and the hashes of all five-word runs, in order, of the lower-cased ``text``; of all its words if they are fewer."""
     split = texts.select(*keep, words(F.lower("text")).alias("w"))
     return split.select(*keep, _shingles(F.col("w")).alias("s"))
 
 
-def simhash(shingles: Column) -> Column:
-    """For each bit, whether most shingles have it set."""
-    n = F.size(shingles)
-
-    def bit(k: Column) -> Column:
-        ones = F.aggregate(shingles, F.lit(0), lambda total, h: total + F.getbit(h, k).cast("int"))
-        return F.when(2 * ones > n, F.call_function("shiftleft", F.lit(1).cast("long"), k)).otherwise(F.lit(0).cast("long"))
+def with_simhash(sets: DataFrame, shingles: str, weights: DataFrame, other_weight: str) -> DataFrame:
+    """``sets`` with ``print``: for each bit, whether shingles of more than half the weight have it set.
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit((RADIUS + 1) * BITS_PER_BLOCK - 1)), F.lit(0).cast("long"), lambda out, k: out.bitwiseOR(bit(k)))
+    weights: ``h, weight``; shingles that it lacks weigh ``other_weight``, a column of ``sets``.
+    """
+    each = sets.select("*", F.explode(shingles).alias("h")).join(weights, "h", "left")
+    weight = F.coalesce("weight", other_weight)
+    bits = range(BITS)
+    votes = each.groupBy(*sets.columns).agg(*[F.sum(F.when(F.getbit("h", F.lit(k)) == 1, weight).otherwise(-weight)).alias(f"vote_{k}") for k in bits])
+    set_bits = [F.when(F.col(f"vote_{k}") > 0, F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k in bits]
+    return votes.select(*sets.columns, reduce(lambda a, b: a.bitwiseOR(b), set_bits).alias("print"))
 
 
 def _blocks(fingerprint: Column) -> Column:
-    parts = [F.shiftright(fingerprint, k * BITS_PER_BLOCK).bitwiseAND((1 << BITS_PER_BLOCK) - 1) for k in range(RADIUS + 1)]
+    cuts = [k * BITS // (RADIUS + 1) for k in range(RADIUS + 2)]
+    parts = [F.shiftright(fingerprint, a).bitwiseAND((1 << b - a) - 1) for a, b in zip(cuts, cuts[1:])]
     return F.array(*[F.struct(F.lit(k).alias("k"), p.alias("value")) for k, p in enumerate(parts)])
 
 
@@ -60,7 +69,7 @@ def quoted_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(text_key, item_id, similarity)``: texts of ``docs``, by ``xxhash64(text)``, and the items they quote."""
     listed = stored(with_shingles(items, "item_id", "text").filter(F.size("s") > 0).select("item_id", "s", F.size("s").alias("n")), "items")
     placed = listed.select("item_id", "s", "n", F.posexplode("s").alias("place", "h"))
-    known = placed.groupBy("h").agg((1 / F.countDistinct(F.xxhash64("s"))).alias("weight"))
+    known = stored(placed.groupBy("h").agg((1 / F.countDistinct(F.xxhash64("s"))).alias("weight")), "shingle-weights")
     found = bloom(known, "h", bits_per_key=128)
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
@@ -70,19 +79,21 @@ def quoted_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     near = hits.select("text_key", "s", F.explode_outer(hit).alias("i")).filter("i is not null").select(
         "text_key", "s", "i", F.get(s, F.col("i")).alias("h"), F.get(s, F.col("i") - 1).alias("previous")
     )
-    places = placed.select("h", "place", "n", F.get(s, F.col("place") - 1).alias("before")).distinct()
+    usual = placed.select(F.xxhash64("s").alias("passage"), "h").distinct().join(known, "h").groupBy("passage").agg(F.round(F.avg("weight"), 6).alias("usual"))
+    usual = stored(usual, "usual-weights")
+    places = placed.select("h", "place", "n", F.get(s, F.col("place") - 1).alias("before"), F.xxhash64("s").alias("passage"))
+    places = stored(places.join(usual, "passage").drop("passage").distinct(), "item-places")
     # Where text and item also agree one shingle earlier, that one places the same window.
     first = F.coalesce(F.col("previous") != F.col("before"), F.lit(True))
     window = F.slice("s", F.greatest(F.col("i") - F.col("place"), F.lit(0)) + 1, F.col("n"))
-    # Items are a list: sent to the texts, so that no text is shuffled for each of its hits.
-    placing = near.join(F.broadcast(places), (near["h"] == places["h"]) & first)
-    windows = placing.select("text_key", "n", F.array_distinct(window).alias("window")).distinct()
-    windows = windows.withColumn("print", simhash(F.col("window")))
-    windows = stored(windows, "windows")
+    # A list of usual size is sent to the texts, so that no text is shuffled for each of its hits.
+    placing = near.join(F.broadcast(places) if places.count() <= MOST_SENT else places, (near["h"] == places["h"]) & first)
+    windows = placing.select("text_key", "n", "usual", F.array_distinct(window).alias("window")).distinct()
+    windows = stored(with_simhash(stored(windows, "windows"), "window", known, "usual").drop("usual"), "window-prints")
 
-    usual = placed.select(F.xxhash64("s").alias("passage"), "h").distinct().join(known, "h").groupBy("passage").agg(F.avg("weight").alias("usual"))
     prints = listed.join(usual, F.xxhash64("s") == F.col("passage")).select("item_id", "n", F.array_distinct("s").alias("item"), "usual")
-    prints = stored(prints.withColumn("item_print", simhash(F.col("item"))), "item-prints")
+    prints = prints.select("item_id", "n", "item", "usual")
+    prints = stored(with_simhash(prints, "item", known, "usual").withColumnRenamed("print", "item_print"), "item-prints")
     by_block = windows.select("text_key", "n", "window", "print", F.explode(_blocks(F.col("print"))).alias("block"))
     close = by_block.join(prints.withColumn("block", F.explode(_blocks(F.col("item_print")))), ["n", "block"])
     close = close.filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select("text_key", "item_id", "window", "item", "usual").distinct()
@@ -104,7 +115,7 @@ def benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_quoting(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the rows that quote an item."""
     quoting = quoted_items(docs, items).select(F.col("text_key").alias("quoting")).distinct()
-    return docs.join(quoting, F.xxhash64(docs["text"]) == F.col("quoting"), "left_anti")
+    return docs.join(quoting, F.xxhash64(docs["text"]) == quoting["quoting"], "left_anti")
 
 
 def quoting_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
