@@ -26,22 +26,23 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlake.llm import overlap
 from creditlake.llm.components import components
 from creditlake.llm.hashing import U, WordHasher, blocks, distinct_sequences, mix
+from creditlake.llm.overlap import SHINGLE, row_key
 from creditlake.llm.texts import documents, stored
 
-SHINGLE = 5
 #: Shingles put last in the order, commonest last; the list only affects speed.
 COMMON = 1 << 15
 #: Texts counted together, and the least count among them, when common shingles are looked for.
 COUNTED, LEAST_COUNT = 4000, 5
 #: Words of the fixed bitmaps that are compared within a tile.
 SKETCH_WORDS = 8
-#: Bits of the filter that tells which texts are read again.
-FILTER_BITS = 1 << 25
+PERCENT = 80
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -129,7 +130,7 @@ def _signatures_with(common) -> Callable[[Batches], Batches]:
                 sketches.append(sketch(s) if new else None)
             yield pa.record_batch(
                 {
-                    "doc_id": block.column("doc_id"), "text_key": block.column("text_key"), "n_shingles": pa.array(sizes, pa.int64()),
+                    "doc_id": block.column("doc_id"), "row_key": block.column("row_key"), "n_shingles": pa.array(sizes, pa.int64()),
                     "class": pa.array(prints, pa.int64()), "tokens": pa.array(tokens, pa.list_(pa.int64())), "bits": pa.array(bits, pa.binary()),
                     "sketch": pa.array(sketches, pa.list_(pa.int64())),
                 }
@@ -138,52 +139,27 @@ def _signatures_with(common) -> Callable[[Batches], Batches]:
     return signatures
 
 
-def _near_enough(batches: Batches) -> Batches:
-    for b in batches:
-        bound = b.column("n").to_numpy()
-        keep = [9 * differing_bits(x.as_buffer(), y.as_buffer()) <= n for x, y, n in zip(b.column("bits_a"), b.column("bits_b"), bound)]
-        yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _linked(batches: Batches) -> Batches:
-    hasher = WordHasher()
-    for batch in batches:
-        for b in blocks(iter([batch]), "text_a"):
-            both = [distinct_sequences(*hasher.words(b.column(c)), SHINGLE) for c in ("text_a", "text_b")]
-            keep = []
-            for x, y in zip(*both):
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= 80 * (len(x) + len(y) - shared))
-            yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
+def _places_with(repeated) -> Callable[[Batches], Batches]:
+    """repeated: a broadcast bit array of shingles."""
 
-def _wanted_texts(wanted) -> Callable[[Batches], Batches]:
-    """wanted: a broadcast bit array over text keys. Copies within a task come once."""
-
-    def texts(batches: Batches) -> Batches:
-        seen = np.empty(0, np.int64)
+    def places(batches: Batches) -> Batches:
         for batch in batches:
-            keys = batch.column("text_key").to_numpy()
-            k = keys.view(U) & U(FILTER_BITS - 1)
-            hit = ((wanted.value[(k >> U(6)).astype(np.int64)] >> (k & U(63))) & U(1)).astype(bool)
-            new = np.zeros(len(keys), bool)
-            new[np.unique(keys, return_index=True)[1]] = True
-            keep = hit & new & ~np.isin(keys, seen)
-            seen = np.union1d(seen, keys[keep])
-            yield batch.filter(pa.array(keep))
+            lists = batch.column("tokens")
+            sizes = np.asarray(pa.compute.list_value_length(lists))
+            row, tokens = np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy()
+            place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            keep = overlap.has_key(repeated.value, tokens)
+            one = batch.select(["class", "n_shingles"]).take(pa.array(row[keep]))
+            yield pa.record_batch({"class": one.column(0), "n_shingles": one.column(1), "place": place[keep].astype(np.int32), "token": tokens[keep]})
 
-    return texts
+    return places
 
 
-def _text_filter(keys: DataFrame) -> np.ndarray:
-    """A bit for every text key, gathered as whole words: of fixed size whatever the number of keys."""
-    k = keys.select(F.col("text_key").bitwiseAND(FILTER_BITS - 1).alias("k"))
-    word = F.shiftright("k", 6)
-    bit = F.expr("shiftleft(1L, cast(k & 63 as int))")
-    rows = k.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS >> 6, dtype=np.int64)
-    out[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
-    return out.view(U)
+def _near_enough(batches: Batches) -> Batches:
+    for b in batches:
+        bound = b.column("n").to_numpy()
+        keep = [9 * differing_bits(x.as_buffer(), y.as_buffer()) <= n for x, y, n in zip(b.column("bits_a"), b.column("bits_b"), bound)]
+        yield b.select(["a", "key_a", "b", "key_b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _side(classes: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -192,42 +168,37 @@ def _side(classes: DataFrame, name: str, *columns: str) -> DataFrame:
 
 def linked_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (``a``, ``b``) whose sets overlap enough; a stored table."""
-    spark = pairs.sparkSession
-    both = pairs.join(_side(classes, "a", "n_shingles", "bits"), "a").join(_side(classes, "b", "n_shingles", "bits"), "b")
-    near = stored(
-        both.select("a", "b", "bits_a", "bits_b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("n")).mapInArrow(_near_enough, "a long, b long"),
-        "near-pairs",
-    )
-    ends = near.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    keys = stored(classes.join(ends, "class").select("class", "text_key"), "text-keys")
-    wanted = spark.sparkContext.broadcast(_text_filter(keys))
-    found = texts.select("text_key", "text").mapInArrow(_wanted_texts(wanted), "text_key long, text string")
-    found = found.join(keys, "text_key").groupBy("class").agg(F.first("text").alias("text"))
-    sides = near.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
-    return stored(sides.mapInArrow(_linked, "a long, b long"), "links")
+    both = pairs.join(_side(classes, "a", "n_shingles", "bits", "row_key"), "a").join(_side(classes, "b", "n_shingles", "bits", "row_key"), "b")
+    ends = both.select("a", F.col("row_key_a").alias("key_a"), "b", F.col("row_key_b").alias("key_b"), "bits_a", "bits_b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("n"))
+    return overlap.linked_pairs(ends.mapInArrow(_near_enough, "a long, key_a long, b long, key_b long"), texts, PERCENT)
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles``, ``root`` (its group; NULL without words) and ``component_id``."""
+    """Per row of ``docs``: ``doc_id``, ``row_key``, ``n_shingles``, ``root`` (its group; NULL without words) and ``component_id``."""
     spark = docs.sparkSession
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"], F.xxhash64(docs["text"]).alias("text_key"))
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"], row_key(docs["doc_id"], docs["text"]).alias("row_key"))
     common = spark.sparkContext.broadcast(common_shingles(texts))
     signatures = stored(
         texts.mapInArrow(
-            _signatures_with(common), "doc_id long, text_key long, n_shingles long, class long, tokens array<long>, bits binary, sketch array<long>"
+            _signatures_with(common), "doc_id long, row_key long, n_shingles long, class long, tokens array<long>, bits binary, sketch array<long>"
         ),
         "signatures",
     )
     classes = stored(
         signatures.filter("class is not null").groupBy("class").agg(
-            F.min("doc_id").alias("least_id"), F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n_shingles"),
+            F.min("doc_id").alias("least_id"), F.min("row_key").alias("row_key"), F.max("n_shingles").alias("n_shingles"),
             F.first("bits", ignorenulls=True).alias("bits"), F.first("sketch", ignorenulls=True).alias("sketch"),
         ),
         "classes",
     )
-    rows = signatures.filter("tokens is not null").select("class", "n_shingles", F.posexplode("tokens").alias("place", "token"))
+    # Most shingles occur in one class only.  Their number alone is moved; where they stand, only for the others.
+    tokens = signatures.filter("tokens is not null")
+    twice = stored(tokens.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n")).filter("n > 1").select("token"), "repeated-shingles")
+    repeated = spark.sparkContext.broadcast(overlap.key_bits(twice, "token"))
+    rows = tokens.select("class", "n_shingles", "tokens").mapInArrow(_places_with(repeated), "class long, n_shingles long, place int, token long")
     # The member that has the shingle earliest has the fewest shingles of its own: the original rather than an edited copy.
     earliest = F.min(F.struct("place", "class"))["class"]
+    rows = stored(rows, "repeated-places")
     shared = rows.groupBy("token").agg(earliest.alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high"))
     members = stored(rows.join(shared.filter("low < high").select("token", "pivot"), "token").distinct(), "shared-shingles")
     stars = members.filter("class <> pivot").select(F.least("pivot", "class").alias("a"), F.greatest("pivot", "class").alias("b")).distinct()
@@ -260,20 +231,28 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     named = classes.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
     labels = named.join(least, "root").select("class", "root", "component_id")
-    result = signatures.select("doc_id", "text_key", "n_shingles", "class").join(labels, "class", "left")
+    result = signatures.select("doc_id", "row_key", "n_shingles", "class").join(labels, "class", "left")
     alone = F.when(F.col("class").isNull(), F.col("doc_id"))
-    return result.select("doc_id", "text_key", "n_shingles", "root", F.coalesce("component_id", alone).alias("component_id"))
+    return result.select("doc_id", "row_key", "n_shingles", "root", F.coalesce("component_id", alone).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group, that of the smallest id; texts without words all stay, repeated rows once."""
-    groups = duplicate_groups(docs)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("kept")
-    kept = groups.filter("root is not null").groupBy("root").agg(first).select("kept.doc_id", "kept.text_key")
-    kept = stored(kept.union(groups.filter("root is null").select("doc_id", "text_key")).distinct().toDF("kept_id", "kept_key"), "kept-rows")
-    keyed = docs.select(F.struct("*").alias("row"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text_key"))
-    same = keyed["id"].eqNullSafe(kept["kept_id"]) & (keyed["text_key"] == kept["kept_key"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
+    groups = stored(duplicate_groups(docs).select("doc_id", "row_key", "root"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("kept")
+    others = groups.join(groups.filter("root is not null").groupBy("root").agg(first), "root").filter("row_key <> kept.row_key or not doc_id <=> kept.doc_id")
+    others = others.select("doc_id", "row_key").distinct()
+    repeated = groups.groupBy("doc_id", "row_key").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id", "row_key")
+    keyed = docs.select(F.struct("*").alias("row"), docs["doc_id"].alias("id"), row_key(docs["doc_id"], docs["text"]).alias("key"))
+
+    def among(rows: DataFrame) -> list[Column]:
+        return [keyed["key"] == rows["row_key"], keyed["id"].eqNullSafe(rows["doc_id"])]
+
+    # Few rows go or are repeated, so only small lists are looked up and whole texts need not be sorted.
+    leaving = stored(others.union(repeated).distinct(), "leaving-rows")
+    again = stored(repeated.join(others, ["row_key"], "left_anti"), "repeated-rows")
+    once = keyed.join(again, among(again), "left_semi").dropDuplicates(["id", "key"])
+    return keyed.join(leaving, among(leaving), "left_anti").union(once).select("row.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from creditlake.llm.hashing import U, WordHasher, blocks, distinct_sequences
 from creditlake.llm.texts import stored
 
 SHINGLE = 5
-#: Bits of the filter that tells which rows are read again.
+#: Bits of the filters that tell which rows are worth moving; too few for a large corpus let more through, never fewer.
 FILTER_BITS = 1 << 25
 
 Batches = Iterator[pa.RecordBatch]
@@ -24,9 +24,9 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def _bits(keys: DataFrame) -> np.ndarray:
-    """A bit for every ``row_key``, gathered as whole words: of fixed size whatever the number of keys."""
-    k = F.col("row_key").bitwiseAND(FILTER_BITS - 1)
+def key_bits(keys: DataFrame, column: str) -> np.ndarray:
+    """A bit for every key in ``column``, gathered as whole words: of fixed size whatever the number of keys."""
+    k = F.col(column).bitwiseAND(FILTER_BITS - 1)
     bit = F.expr("shiftleft(1L, cast(k & 63 as int))")
     rows = keys.select(k.alias("k")).groupBy(F.shiftright("k", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     out = np.zeros(FILTER_BITS >> 6, dtype=np.int64)
@@ -34,13 +34,18 @@ def _bits(keys: DataFrame) -> np.ndarray:
     return out.view(U)
 
 
+def has_key(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False only for keys that ``bits`` was not made from."""
+    k = keys.view(U) & U(FILTER_BITS - 1)
+    return ((bits[(k >> U(6)).astype(np.int64)] >> (k & U(63))) & U(1)).astype(bool)
+
+
 def _wanted(bits) -> Callable[[Batches], Batches]:
     """bits: a broadcast array."""
 
     def wanted(batches: Batches) -> Batches:
         for batch in batches:
-            k = batch.column("row_key").to_numpy().view(U) & U(FILTER_BITS - 1)
-            yield batch.filter(pa.array(((bits.value[(k >> U(6)).astype(np.int64)] >> (k & U(63))) & U(1)).astype(bool)))
+            yield batch.filter(pa.array(has_key(bits.value, batch.column("row_key").to_numpy())))
 
     return wanted
 
@@ -67,7 +72,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """
     pairs = stored(pairs, "pairs")
     keys = pairs.select(F.explode(F.array("key_a", "key_b")).alias("row_key"))
-    bits = pairs.sparkSession.sparkContext.broadcast(_bits(keys))
+    bits = pairs.sparkSession.sparkContext.broadcast(key_bits(keys, "row_key"))
     found = texts.select("row_key", "text").mapInArrow(_wanted(bits), "row_key long, text string")
     one = pairs.join(found.toDF("key_b", "text_b"), "key_b")
     both = one.join(found.toDF("key_a", "text_a"), "key_a").select("a", "b", "text_a", "text_b")
