@@ -9,17 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlake.functions import utc_date
-from creditlake.layers.merge import merge_newest
+from creditlake.layers.merge import merge_newest, read_keyed
 from creditlake.operators.quality import Rule
 from creditlake.schemas import LOANS, QUOTES
 
 # Quotes arriving more than this after their event time are not accepted for prices.
 LATE_QUOTE_LIMIT = "2 hours"
+# Quotes dated further ahead of their arrival do not move the clock that closes windows.
+AHEAD_LIMIT = "1 hour"
+# No accepted quote that moves the clock is further behind another one.
+WINDOW_DELAY = "3 hours"
+ACCEPTED = "market_id string, asset_name string, price decimal(18,2), timestamp timestamp, ahead boolean"
 
 
 def _source(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
@@ -80,17 +85,19 @@ def start_accepted_quotes(
 
     A quote is accepted when its price is set and it arrived at most two hours
     after its event time.  Re-sends are dropped with state keyed by market_id
-    and bounded by a two-hour watermark on the event time; an accepted quote is
-    never behind that watermark because the feed arrives in order.
+    and bounded by a two-hour watermark on the arrival time, in whose order the
+    feed comes.  So a quote with a wrong date far ahead makes no other one late;
+    it is marked ``ahead``.
     """
     quotes = _source(spark, source, QUOTES, files_per_batch)
     on_time = quotes.filter(
         F.col("price").isNotNull()
         & (F.col("received_ts") <= F.col("timestamp") + F.expr(f"INTERVAL {LATE_QUOTE_LIMIT}"))
     )
-    unique = on_time.withWatermark("timestamp", LATE_QUOTE_LIMIT).dropDuplicatesWithinWatermark(["market_id"])
+    unique = on_time.withWatermark("received_ts", LATE_QUOTE_LIMIT).dropDuplicatesWithinWatermark(["market_id"])
+    ahead = F.col("timestamp") > F.col("received_ts") + F.expr(f"INTERVAL {AHEAD_LIMIT}")
     writer = (
-        unique.select("market_id", "asset_name", "price", "timestamp")
+        unique.select("market_id", "asset_name", "price", "timestamp", ahead.alias("ahead"))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -98,6 +105,13 @@ def start_accepted_quotes(
     return _trigger(writer, available_now, interval).start(accepted)
 
 
+def _hourly_columns() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("quotes"), F.avg(F.col("price").cast("double")).alias("avg_price"),
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+    ]
+
+
 def start_hourly_prices(
     spark: SparkSession,
     accepted: str,
@@ -108,8 +122,9 @@ def start_hourly_prices(
 ) -> StreamingQuery:
     """Second stage: hourly count, mean, min and max price per instrument.
 
-    Window state is bounded by the same two-hour watermark, so a window is
-    dropped from state once no accepted quote can reach it any more.  Each
+    Window state is bounded by a watermark, so a window is dropped from state
+    once no accepted quote can reach it any more.  Quotes marked ``ahead`` are
+    left to ``read_hourly_prices``.  Each
     micro-batch's changed windows are merged into a table keyed by
     (asset_name, window_start) and partitioned by the window's day; the latest
     batch's value of a window wins, and a batch rewrites only the days it
@@ -119,17 +134,11 @@ def start_hourly_prices(
     stage hold the same hours, and reading some of them first would move the
     watermark past the others' rows.
     """
-    schema = "market_id string, asset_name string, price decimal(18,2), timestamp timestamp"
-    quotes = spark.readStream.format("parquet").schema(schema).load(accepted)
+    quotes = spark.readStream.format("parquet").schema(ACCEPTED).load(accepted).filter("not ahead")
     hourly = (
-        quotes.withWatermark("timestamp", LATE_QUOTE_LIMIT)
+        quotes.withWatermark("timestamp", WINDOW_DELAY)
         .groupBy("asset_name", F.window("timestamp", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("quotes"),
-            F.avg(F.col("price").cast("double")).alias("avg_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
+        .agg(*_hourly_columns())
         .select(
             F.concat_ws("|", "asset_name", F.col("w.start").cast("string")).alias("_key"),
             "asset_name", F.col("w.start").alias("window_start"),
@@ -147,6 +156,15 @@ def start_hourly_prices(
     return _trigger(writer, available_now, interval).start()
 
 
+def read_hourly_prices(spark: SparkSession, table: str, accepted: str) -> DataFrame:
+    """Hourly prices with the quotes dated ahead of their arrival, which are few and have no place in the stream's clock."""
+    stored = read_keyed(spark, table).select("asset_name", "window_start", "quotes", "avg_price", "min_price", "max_price")
+    ahead = spark.read.schema(ACCEPTED).parquet(accepted).filter("ahead").groupBy("asset_name", F.window("timestamp", "1 hour")["start"].alias("window_start"))
+    both = stored.union(ahead.agg(*_hourly_columns())).groupBy("asset_name", "window_start")
+    mean = F.when(F.count("*") == 1, F.max("avg_price")).otherwise(F.sum(F.col("avg_price") * F.col("quotes")) / F.sum("quotes"))
+    return both.agg(F.sum("quotes").alias("quotes"), mean.alias("avg_price"), F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"))
+
+
 def start_final_hourly_prices(
     spark: SparkSession,
     accepted: str,
@@ -157,23 +175,17 @@ def start_final_hourly_prices(
 ) -> StreamingQuery:
     """Hourly prices emitted once per window, when the window can no longer change.
 
-    Append mode writes a window after the two-hour watermark has passed its
-    end, so every row of this table is final; windows still open are only in
+    Append mode writes a window after the watermark has passed its end, so
+    every row of this table is final, but for quotes marked ``ahead``; windows still open are only in
     the keyed table of ``start_hourly_prices``, which also says why a
     micro-batch takes every file there is.  The file sink commits each
     micro-batch exactly once across restarts.
     """
-    schema = "market_id string, asset_name string, price decimal(18,2), timestamp timestamp"
-    quotes = spark.readStream.format("parquet").schema(schema).load(accepted)
+    quotes = spark.readStream.format("parquet").schema(ACCEPTED).load(accepted).filter("not ahead")
     final = (
-        quotes.withWatermark("timestamp", LATE_QUOTE_LIMIT)
+        quotes.withWatermark("timestamp", WINDOW_DELAY)
         .groupBy("asset_name", F.window("timestamp", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("quotes"),
-            F.avg(F.col("price").cast("double")).alias("avg_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
+        .agg(*_hourly_columns())
         .select("asset_name", F.col("w.start").alias("window_start"), "quotes", "avg_price", "min_price", "max_price")
     )
     writer = final.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)

@@ -88,6 +88,20 @@ def test_hourly_prices_accept_two_hours_late_and_count_resends_once(spark, tmp_p
                    ("Y", 11): (1, 3.0, D("3.00"), D("3.00"))}
 
 
+def test_a_quote_dated_ahead_makes_no_other_quote_late(spark, tmp_path):
+    """One made-up quote is dated two days ahead and comes first; 29 others follow."""
+    landing, accepted, table = str(tmp_path / "in"), str(tmp_path / "acc"), str(tmp_path / "hourly")
+    late = dt.timedelta(minutes=110)
+    wrong = quote("M0", "X", D("9.00"), ts(10) + dt.timedelta(days=2), ts(10))
+    others = [quote(f"M{k}", "X", D("2.00"), ts(10, k) - late * (k % 2), ts(10, k)) for k in range(1, 30)]
+    for rows in ([wrong], others[:15], others[15:]):
+        land(spark, rows, QUOTES, landing, tmp_path)
+        finish(jobs.start_accepted_quotes(spark, landing, accepted, str(tmp_path / "ck1")))
+        finish(jobs.start_hourly_prices(spark, accepted, table, str(tmp_path / "ck2")))
+    found = jobs.read_hourly_prices(spark, table, accepted)
+    assert sorted((r.window_start.day - ts(10).day, r.window_start.hour, r.quotes) for r in found.collect()) == [(0, 8, 15), (0, 10, 14), (2, 10, 1)]
+
+
 def loan(cid, client, amount, file, day):
     return (cid, client, amount, "EUR", D("1.0000"), "01-01-2024", "01-01-2030", "active", D("1.00"), amount,
             file, dt.datetime(2024, 1, day, 5, tzinfo=dt.timezone.utc))
