@@ -49,9 +49,11 @@ def test_csv_header_must_match_schema(spark, tmp_path):
         read_csv_extracts(spark, str(folder), SCHEMA).collect()
 
 
-def test_unknown_format_is_an_error(spark):
-    with pytest.raises(ValueError, match="unknown format"):
-        read_files(spark, "/nowhere", "xls", SCHEMA)
+def test_any_format_of_the_session_is_read(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("one\ntwo\n")
+    assert [r.value for r in read_files(spark, str(tmp_path), "text", T.StructType([T.StructField("value", T.StringType())])).collect()] == ["one", "two"]
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        read_files(spark, str(tmp_path), "no-such-format", SCHEMA)
 
 
 def test_formats_round_trip(spark, tmp_path):
