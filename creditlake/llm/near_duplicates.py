@@ -72,8 +72,8 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """One bit per shingle, by its low bits; about as many bits as shingles."""
-    width = 1 << max(6, int(len(shingles) - 1).bit_length())
+    """One bit per shingle, by its low bits; four to eight bits a shingle, so few fall together."""
+    width = 1 << max(6, int(4 * len(shingles) - 1).bit_length())
     bits = np.zeros(width, dtype=bool)
     bits[(shingles & U(width - 1)).astype(np.int64)] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -197,11 +197,12 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     repeated = spark.sparkContext.broadcast(overlap.key_bits(twice, "token"))
     rows = tokens.select("class", "n_shingles", "tokens").mapInArrow(_places_with(repeated), "class long, n_shingles long, place int, token long")
     # The member that has the shingle earliest has the fewest shingles of its own: the original rather than an edited copy.
-    earliest = F.min(F.struct("place", "class"))["class"]
+    earliest = F.min(F.struct("place", "class", F.col("n_shingles").alias("size")))
     rows = stored(rows, "repeated-places")
     shared = rows.groupBy("token").agg(earliest.alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high"))
-    members = stored(rows.join(shared.filter("low < high").select("token", "pivot"), "token").distinct(), "shared-shingles")
-    stars = members.filter("class <> pivot").select(F.least("pivot", "class").alias("a"), F.greatest("pivot", "class").alias("b")).distinct()
+    members = stored(rows.join(shared.filter("low < high").select("token", "pivot.class", "pivot.size").toDF("token", "pivot", "size"), "token").distinct(), "shared-shingles")
+    like_sized = (100 * F.least("n_shingles", "size") >= PERCENT * F.greatest("n_shingles", "size")) & (F.col("class") != F.col("pivot"))
+    stars = members.filter(like_sized).select(F.least("pivot", "class").alias("a"), F.greatest("pivot", "class").alias("b")).distinct()
     links = linked_pairs(stars, classes, texts)
 
     placed = members.join(components(links).withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
