@@ -25,13 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm.bitsets import bloom
-from creditlake.llm.texts import documents, stored, words
+from creditlake.llm.texts import documents, sent_if_small, stored, words
 
 SHINGLE = 5
 LEAST_PERCENT = 80
 BITS, RADIUS = 63, 17
-#: Places of item shingles that are sent to every task; more are joined like any table.
-MOST_SENT = 1 << 20
 
 
 def _shingles(w: Column) -> Column:
@@ -87,7 +85,7 @@ def quoted_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     first = F.coalesce(F.col("previous") != F.col("before"), F.lit(True))
     window = F.slice("s", F.greatest(F.col("i") - F.col("place"), F.lit(0)) + 1, F.col("n"))
     # A list of usual size is sent to the texts, so that no text is shuffled for each of its hits.
-    placing = near.join(F.broadcast(places) if places.count() <= MOST_SENT else places, (near["h"] == places["h"]) & first)
+    placing = near.join(sent_if_small(places), (near["h"] == places["h"]) & first)
     windows = placing.select("text_key", "n", "usual", F.array_distinct(window).alias("window")).distinct()
     windows = stored(with_simhash(stored(windows, "windows"), "window", known, "usual").drop("usual"), "window-prints")
 
@@ -114,7 +112,7 @@ def benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_quoting(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the rows that quote an item."""
-    quoting = quoted_items(docs, items).select(F.col("text_key").alias("quoting")).distinct()
+    quoting = sent_if_small(stored(quoted_items(docs, items).select(F.col("text_key").alias("quoting")).distinct(), "quoting-texts"))
     return docs.join(quoting, F.xxhash64(docs["text"]) == quoting["quoting"], "left_anti")
 
 

@@ -34,14 +34,16 @@ from creditlake.llm import overlap
 from creditlake.llm.components import components
 from creditlake.llm.hashing import U, WordHasher, blocks, distinct_sequences, mix
 from creditlake.llm.overlap import SHINGLE, row_key
-from creditlake.llm.texts import documents, stored
+from creditlake.llm.texts import documents, sent_if_small, stored
 
 #: Shingles put last in the order, commonest last; the list only affects speed.
 COMMON = 1 << 15
 #: Texts counted together, and the least count among them, when common shingles are looked for.
 COUNTED, LEAST_COUNT = 4000, 5
 #: Words of the fixed bitmaps that are compared within a tile.
-SKETCH_WORDS = 8
+SKETCH_WORDS = 12
+#: Members with more open shingles than this may meet another member several times.
+MOST_HELD = 256
 PERCENT = 80
 
 Batches = Iterator[pa.RecordBatch]
@@ -211,10 +213,15 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.sum("place").alias("places"),
         F.bit_xor(F.xxhash64("class")).alias("members"),
     ).filter("low < high").groupBy("n", "members").agg(F.min_by("token", F.struct("places", "token")).alias("token"))
-    tiled = placed.join(mixed.select("token"), "token").join(classes.select("class", "sketch"), "class")
+    tiled = stored(placed.join(mixed.select("token"), "token").select("token", "class", "root", "n_shingles", "place"), "open-shingles")
+    held = tiled.groupBy("class").agg(F.collect_list(F.struct("place", "token")).alias("held"))
+    tiled = tiled.join(held, "class").join(classes.select("class", "sketch"), "class")
+    # The order is the same in all sets, so of two members' shared shingles one is the first in both: there they meet.
+    before = F.transform(F.filter("held", lambda t: t["place"] < F.col("place")), lambda t: t["token"])
+    earlier = F.when(F.size("held") <= MOST_HELD, before).otherwise(F.array().cast("array<long>"))
     # Linked sets differ in size by a quarter at most: the larger lies in the same band or in the next one.
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(1.25))).cast("int")
-    tiled = tiled.select("token", band.alias("band"), "class", "root", "n_shingles", "place", *[F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_WORDS)])
+    tiled = tiled.select("token", band.alias("band"), "class", "root", "n_shingles", "place", earlier.alias("earlier"), *[F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_WORDS)])
     smaller = tiled.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).select(
         "token", "band", *[F.col(c).alias(f"{c}_a") for c in tiled.columns[2:]]
     )
@@ -223,7 +230,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     most = F.col("n_shingles") + F.col("n_shingles_a")
     differing = reduce(lambda a, b: a + b, [F.bit_count(F.col(f"s{k}").bitwiseXOR(F.col(f"s{k}_a"))) for k in range(SKETCH_WORDS)])
     possible = (9 * (F.col("place") + F.col("place_a")) <= most) & (9 * differing <= most)
-    pairs = smaller.join(tiled, ["token", "band"]).filter(ordered & (F.col("root_a") != F.col("root")) & possible)
+    new = ~F.arrays_overlap("earlier", "earlier_a")
+    pairs = smaller.join(tiled, ["token", "band"]).filter(ordered & (F.col("root_a") != F.col("root")) & possible & new)
     pairs = pairs.select(F.least("class_a", "class").alias("a"), F.greatest("class_a", "class").alias("b")).distinct()
     rest = stored(pairs.join(stars, ["a", "b"], "left_anti"), "pairs")
     links = links.union(linked_pairs(rest, classes, texts))
@@ -252,6 +260,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     # Few rows go or are repeated, so only small lists are looked up and whole texts need not be sorted.
     leaving = stored(others.union(repeated).distinct(), "leaving-rows")
     again = stored(repeated.join(others, ["row_key"], "left_anti"), "repeated-rows")
+    leaving, again = sent_if_small(leaving), sent_if_small(again)
     once = keyed.join(again, among(again), "left_semi").dropDuplicates(["id", "key"])
     return keyed.join(leaving, among(leaving), "left_anti").union(once).select("row.*")
 

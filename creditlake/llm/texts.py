@@ -25,6 +25,15 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(whole_text(text), "[\\t-\\r]+", " "), " "), "")
 
 
+#: Rows of a few numbers that may be sent to every task (some 16 MB).
+MOST_SENT = 1 << 20
+
+
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, a stored table, marked for sending if it is small, so that whole texts need not move to be joined with it."""
+    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: cuts the lineage, survives lost executors."""
     path = new_work_dir(df.sparkSession, purpose)
