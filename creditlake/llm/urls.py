@@ -102,6 +102,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, blocked_words: DataFrame) ->
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict on every page's URL."""
-    rules = spark.createDataFrame(list(RULES.items()), "rule string, verdict string")
-    words = spark.createDataFrame([(w,) for w in BLOCKED_WORDS], "word string")
+    one = spark.range(1)
+    rules = one.select(F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict")) for r, v in RULES.items()])))
+    words = one.select(F.explode(F.array(*map(F.lit, BLOCKED_WORDS))).alias("word"))
     return judge_pages(spark.read.parquet(f"{tables_dir}/pages.parquet"), rules, words)
