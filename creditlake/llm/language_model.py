@@ -1,14 +1,18 @@
 """Hashed maximum-entropy language model with a class-factored softmax.
 
-``P(word | context) = P(class | context) * P(word | class)``.  A class's weight is the sum of hashed
-features of the context: the word before, the two words before, and the second and third word before
-alone (skips).  Common words form classes of equal mass by frequency, so the commonest have classes to
-themselves; all others, and words never seen, form one class, in which counts less a discount decide
-and the discounts pay for the unseen.
+``P(word | context) = P(class | context) * P(cell | class, context) * P(word | cell)``.  Common words
+form classes of equal mass by frequency and each class splits into cells in the same way, so a common
+word has a cell to itself and the context alone decides on it; words that share a cell follow their
+counts.  Both softmaxes add up hashed features of the context: the word before, the two words before,
+and the second and third word before alone (skips); the inner one hashes them together with the class.
+All other words, and words never seen, form one more class, in which counts less a discount decide and
+the discounts pay for the unseen.
 
 Counts cover every training text.  Weights are trained by gradient steps: in each, every task adds up
 the gradient of its share of the texts and Spark sums them as a tree; each text serves in one step.
 Only common words (``COMMON`` of them) are sent to the tasks; the counts of all others are joined.
+The number of feature buckets follows the number of distinct words up to ``MOST_BUCKETS``, which bounds
+what is sent; contexts that share a bucket share their weights.
 
 The plain score beside it is an add-one unigram model over the same counts.
 
@@ -29,8 +33,12 @@ from pyspark.sql import functions as F
 from creditlake.llm.hashing import U, WordHasher, blocks, mix
 from creditlake.llm.texts import documents, stored
 
-COMMON, CLASSES, BUCKETS, STEPS = 1 << 17, 16, 1 << 13, 3
-#: Tokens whose class weights are held at once, and words counted before they are passed on.
+#: ``CLASSES`` is also the number of cells in a class.
+COMMON, CLASSES, STEPS = 1 << 17, 32, 3
+LEAST_BUCKETS, MOST_BUCKETS = 1 << 10, 1 << 14
+#: Length of a step, and the number of tokens from which on a context moves more than half of it.
+RATE, SLOWING = 4, 10
+#: Tokens whose weights are held at once, and words counted before they are passed on.
 TOKENS, COUNTED = 1 << 15, 1 << 22
 END, START = U(1), U(2)
 FOLDS, HELD_OUT = 7, 2
@@ -39,14 +47,22 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class Vocabulary(NamedTuple):
-    """Common words in order of their hashes, with their classes; class 0 is for all others."""
+    """Common words in order of their hashes, with their cells; the cells of class 0 are for all others."""
 
     words: np.ndarray
-    classes: np.ndarray
+    cells: np.ndarray
     counts: np.ndarray
     masses: np.ndarray
 
 
+class Model(NamedTuple):
+    """Weights of both softmaxes, a row for each bucket, and what they add to: the outer ones come first."""
+
+    weights: np.ndarray
+    bias: np.ndarray
+    cell_bias: np.ndarray
+
+
 def fold(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % FOLDS
 
@@ -77,12 +93,12 @@ def _count(batches: Batches) -> Batches:
 def vocabulary(counts: DataFrame) -> Vocabulary:
     top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
     n = top["n"].to_numpy(dtype=np.int64)
-    # The class of a word follows from the mass of all that are commoner.
-    share = (np.cumsum(n) - n) / max(1, n.sum())
-    classes = 1 + np.minimum((share * (CLASSES - 1)).astype(np.int64), CLASSES - 2)
+    # The cell of a word follows from the mass of all that are commoner.
+    share, cells = (np.cumsum(n) - n) / max(1, n.sum()), (CLASSES - 1) * CLASSES
+    cell = CLASSES + np.minimum((share * cells).astype(np.int64), cells - 1)
     words = top["word"].to_numpy(dtype=np.int64).view(U)
     order = np.argsort(words)
-    return Vocabulary(words[order], classes[order], n[order], np.bincount(classes, weights=n, minlength=CLASSES))
+    return Vocabulary(words[order], cell[order], n[order], np.bincount(cell, weights=n, minlength=CLASSES * CLASSES))
 
 
 def _places(v: Vocabulary, found: np.ndarray) -> np.ndarray:
@@ -93,6 +109,11 @@ def _places(v: Vocabulary, found: np.ndarray) -> np.ndarray:
     return np.where(v.words[k] == found, k, -1)
 
 
+def _cells(v: Vocabulary, places: np.ndarray) -> np.ndarray:
+    """Cells of tokens by their places; 0, the first of class 0, where they have none."""
+    return np.where(places >= 0, v.cells[places], 0) if len(v.cells) else np.zeros(len(places), np.int64)
+
+
 def contexts(found: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Hashed features of what stands before each token, a column for each."""
     before = []
@@ -103,79 +124,98 @@ def contexts(found: np.ndarray, text: np.ndarray) -> np.ndarray:
         before.append(b)
     one, two, three = before
     salted = [one * U(3), one * U(5) + two * U(7), two * U(11), three * U(13)]
-    return np.stack([(mix(s + U(i)) % U(BUCKETS)).astype(np.int64) for i, s in enumerate(salted)], axis=1)
+    return np.stack([mix(s + U(i)) for i, s in enumerate(salted)], axis=1)
 
 
-def class_shares(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    x = bias + weights[features[:, 0]]
-    for k in range(1, features.shape[1]):
-        x += weights[features[:, k]]
+def shares(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Softmax over the columns of ``weights``, summed over each token's ``rows``."""
+    x = bias + weights[rows[:, 0]]
+    for k in range(1, rows.shape[1]):
+        x += weights[rows[:, k]]
     np.exp(np.clip(x, -50, 50, out=x), out=x)
     x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
     return x
 
 
-def _gradient_with(model) -> Callable[[Batches], Batches]:
-    """model: broadcast vocabulary, weights and bias."""
+def choices(model: Model, features: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """What each softmax says of a stretch of tokens: their places, their rows of weights, the shares and the right column."""
+    half = U(len(model.weights) // 2)
+    for a in range(0, len(cells), TOKENS):
+        f, cell = features[a : a + TOKENS], cells[a : a + TOKENS]
+        rows = (f % half).astype(np.int64)
+        yield np.arange(a, a + len(f)), rows, shares(model.weights, model.bias, rows), cell // CLASSES
+        listed = np.flatnonzero(cell)
+        of, column = np.divmod(cell[listed], CLASSES)
+        rows = (half + mix(f[listed] + of.astype(U)[:, None]) % half).astype(np.int64)
+        yield a + listed, rows, shares(model.weights, model.cell_bias[of], rows), column
+
+
+def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Adds each of ``values`` to its row of ``total``."""
+    if len(rows):
+        order = np.argsort(rows, kind="stable")
+        sorted_rows = rows[order]
+        first = np.flatnonzero(np.concatenate(([True], sorted_rows[1:] != sorted_rows[:-1])))
+        total[sorted_rows[first]] += np.add.reduceat(values[order], first, axis=0)
+
+
+def _gradient_with(sent) -> Callable[[Batches], Batches]:
+    """sent: broadcast vocabulary and model."""
 
     def gradient(batches: Batches) -> Batches:
-        common, weights, bias = model.value
-        v = Vocabulary(*common)
-        hasher, total = WordHasher(), np.zeros((BUCKETS, CLASSES + 1), dtype=np.float32)
+        v, model = Vocabulary(*sent.value[0]), Model(*sent.value[1])
+        hasher, total = WordHasher(), np.zeros((len(model.weights), CLASSES + 1), dtype=np.float32)
         for block in blocks(batches, "text"):
             found, text = tokens(hasher, block.column("text"))
-            k = _places(v, found)
-            target = np.where(k >= 0, v.classes[k], 0) if len(v.classes) else np.zeros(len(k), np.int64)
-            features = contexts(found, text)
-            for a in range(0, len(found), TOKENS):
-                f, t = features[a : a + TOKENS], target[a : a + TOKENS]
-                missing = -class_shares(weights, bias, f)
-                missing[np.arange(len(f)), t] += 1
-                for column in f.T:
-                    cell = column[:, None] * CLASSES + np.arange(CLASSES)
-                    total[:, :-1] += np.bincount(cell.ravel(), weights=missing.ravel(), minlength=BUCKETS * CLASSES).reshape(BUCKETS, CLASSES)
-                total[:, -1] += np.bincount(f.ravel(), minlength=BUCKETS)
+            for _, rows, share, column in choices(model, contexts(found, text), _cells(v, _places(v, found))):
+                missing = np.ones((len(share), CLASSES + 1), dtype=np.float32)
+                np.negative(share, out=missing[:, :-1])
+                missing[np.arange(len(share)), column] += 1
+                for k in range(rows.shape[1]):
+                    _add_rows(total, rows[:, k], missing)
         yield pa.record_batch({"gradient": pa.array([total.tobytes()], pa.binary())})
 
     return gradient
 
 
-def train(texts: DataFrame, v: Vocabulary, rest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias of the classes; ``rest`` is the mass of class 0."""
-    mass = v.masses.copy()
+def untrained(v: Vocabulary, rest: int, distinct: int) -> Model:
+    """Classes and cells by their mass alone; ``rest`` is the mass of class 0, ``distinct`` the number of words."""
+    inner = v.masses.reshape(CLASSES, CLASSES)
+    mass = inner.sum(axis=1)
     mass[0] = rest
-    bias = np.log((mass + 1) / (mass + 1).sum()).astype(np.float32)
-    weights = np.zeros((BUCKETS, CLASSES), dtype=np.float32)
+    buckets = min(MOST_BUCKETS, max(LEAST_BUCKETS, 1 << int(distinct).bit_length()))
+    # A cell without words never gets a share worth mentioning.
+    cell_bias = np.log(np.maximum(inner, 1e-9) / np.maximum(inner.sum(axis=1), 1)[:, None])
+    return Model(np.zeros((2 * buckets, CLASSES), np.float32), np.log((mass + 1) / (mass + 1).sum()).astype(np.float32), cell_bias.astype(np.float32))
+
+
+def train(texts: DataFrame, v: Vocabulary, model: Model) -> Model:
     context = texts.sparkSession.sparkContext
     for step in range(STEPS):
-        model = context.broadcast((tuple(v), weights, bias))
+        sent = context.broadcast((tuple(v), tuple(model)))
         share = texts.filter(F.pmod(F.xxhash64("text"), F.lit(STEPS)) == step).select("text")
-        parts = share.mapInArrow(_gradient_with(model), "gradient binary").rdd.map(lambda r: np.frombuffer(r[0], np.float32))
-        total = parts.treeReduce(lambda a, b: a + b, depth=3).reshape(BUCKETS, CLASSES + 1)
+        parts = share.mapInArrow(_gradient_with(sent), "gradient binary").rdd.map(lambda r: np.frombuffer(r[0], np.float32))
+        total = parts.treeReduce(lambda a, b: a + b, depth=3).reshape(len(model.weights), CLASSES + 1)
         # Four features share each step; the count keeps rare contexts near the average.
-        weights = weights + total[:, :-1] / (total[:, -1:] + 50) * 2
-    return weights, bias
+        model = model._replace(weights=model.weights + total[:, :-1] / (total[:, -1:] + SLOWING) * RATE)
+    return model
 
 
-def _score_with(model) -> Callable[[Batches], Batches]:
-    """model: broadcast vocabulary, weights and bias."""
+def _score_with(sent) -> Callable[[Batches], Batches]:
+    """sent: broadcast vocabulary and model."""
 
     def score(batches: Batches) -> Batches:
-        common, weights, bias = model.value
-        v = Vocabulary(*common)
+        v, model = Vocabulary(*sent.value[0]), Model(*sent.value[1])
         hasher = WordHasher()
-        inside = np.log10(np.maximum(v.counts, 1) / np.maximum(v.masses[v.classes], 1))
+        inside = np.log10(np.maximum(v.counts, 1) / np.maximum(v.masses[v.cells], 1))
         plain = np.log10(v.counts + 1.0)
         for block in blocks(batches, "text"):
             found, text = tokens(hasher, block.column("text"))
             k, rows = _places(v, found), block.num_rows
             listed = k >= 0
-            target = np.zeros(len(k), np.int64)
-            target[listed] = v.classes[k[listed]]
-            features, chosen = contexts(found, text), np.empty(len(found))
-            for a in range(0, len(found), TOKENS):
-                t = target[a : a + TOKENS]
-                chosen[a : a + TOKENS] = np.log10(class_shares(weights, bias, features[a : a + TOKENS])[np.arange(len(t)), t] + 1e-12)
+            chosen = np.zeros(len(found))
+            for at, _, share, column in choices(model, contexts(found, text), _cells(v, k)):
+                chosen[at] += np.log10(share[np.arange(len(share)), column] + 1e-12)
             chosen[listed] += inside[k[listed]]
             size, seen = np.bincount(text, minlength=rows), np.bincount(text[listed], minlength=rows)
             rare = found[~listed].view(np.int64)
@@ -204,10 +244,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ).first()
     v = vocabulary(counts)
     rest, others = int(total - v.counts.sum()), int(distinct - len(v.words))
-    weights, bias = train(training, v, rest) if total else (np.zeros((BUCKETS, CLASSES), np.float32), np.zeros(CLASSES, np.float32))
-    model = docs.sparkSession.sparkContext.broadcast((tuple(v), weights, bias))
+    model = untrained(v, rest, distinct)
+    if total:
+        model = train(training, v, model)
+    sent = docs.sparkSession.sparkContext.broadcast((tuple(v), tuple(model)))
     schema = "doc_id long, held_out boolean, n_tokens long, n_common long, plain double, chosen double, rare array<long>"
-    scored = stored(rows.mapInArrow(_score_with(model), schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    scored = stored(rows.mapInArrow(_score_with(sent), schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
 
     # In the last class a seen word has its count less the discount, and the unseen have all discounts and one more.
     discount = once / (once + 2 * twice) if once else 0.5
