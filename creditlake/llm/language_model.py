@@ -34,7 +34,7 @@ from creditlake.llm.hashing import U, WordHasher, blocks, mix
 from creditlake.llm.texts import documents, stored
 
 #: ``CLASSES`` is also the number of cells in a class.
-COMMON, CLASSES, STEPS = 1 << 17, 32, 3
+COMMON, CLASSES, STEPS = 1 << 17, 16, 3
 LEAST_BUCKETS, MOST_BUCKETS = 1 << 10, 1 << 14
 #: Length of a step, and the number of tokens from which on a context moves more than half of it.
 RATE, SLOWING = 4, 10
@@ -150,15 +150,6 @@ def choices(model: Model, features: np.ndarray, cells: np.ndarray) -> Iterator[t
         yield a + listed, rows, shares(model.weights, model.cell_bias[of], rows), column
 
 
-def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Adds each of ``values`` to its row of ``total``."""
-    if len(rows):
-        order = np.argsort(rows, kind="stable")
-        sorted_rows = rows[order]
-        first = np.flatnonzero(np.concatenate(([True], sorted_rows[1:] != sorted_rows[:-1])))
-        total[sorted_rows[first]] += np.add.reduceat(values[order], first, axis=0)
-
-
 def _gradient_with(sent) -> Callable[[Batches], Batches]:
     """sent: broadcast vocabulary and model."""
 
@@ -168,11 +159,12 @@ def _gradient_with(sent) -> Callable[[Batches], Batches]:
         for block in blocks(batches, "text"):
             found, text = tokens(hasher, block.column("text"))
             for _, rows, share, column in choices(model, contexts(found, text), _cells(v, _places(v, found))):
-                missing = np.ones((len(share), CLASSES + 1), dtype=np.float32)
-                np.negative(share, out=missing[:, :-1])
+                missing = -share
                 missing[np.arange(len(share)), column] += 1
-                for k in range(rows.shape[1]):
-                    _add_rows(total, rows[:, k], missing)
+                for row in rows.T:
+                    cell = row[:, None] * CLASSES + np.arange(CLASSES)
+                    total[:, :-1] += np.bincount(cell.ravel(), weights=missing.ravel(), minlength=model.weights.size).reshape(model.weights.shape)
+                total[:, -1] += np.bincount(rows.ravel(), minlength=len(total))
         yield pa.record_batch({"gradient": pa.array([total.tobytes()], pa.binary())})
 
     return gradient
