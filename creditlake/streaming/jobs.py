@@ -106,8 +106,9 @@ def start_accepted_quotes(
 
 
 def _hourly_columns() -> list[Column]:
+    # Prices are summed exactly: a mean of doubles would depend on the order in which tasks deliver them.
     return [
-        F.count(F.lit(1)).alias("quotes"), F.avg(F.col("price").cast("double")).alias("avg_price"),
+        F.count(F.lit(1)).alias("quotes"), (F.sum("price").cast("double") / F.count("price")).alias("avg_price"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),
     ]
 

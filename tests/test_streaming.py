@@ -144,3 +144,12 @@ def test_final_hourly_windows_are_written_once_and_only_when_closed(spark, tmp_p
     rows = spark.read.parquet(str(tmp_path / "final")).collect()
     got = sorted((r.asset_name, r.window_start.hour, r.quotes) for r in rows)
     assert got == [("X", 10, 1), ("Y", 10, 1), ("Y", 11, 1)]
+
+
+def test_mean_price_does_not_depend_on_the_order_of_quotes(spark):
+    prices = [(D("0.10"),), (D("0.20"),), (D("0.30"),)]
+    means = [
+        spark.createDataFrame(rows, "price decimal(18,2)").coalesce(1).agg(*jobs._hourly_columns()).first()["avg_price"]
+        for rows in (prices, prices[::-1])
+    ]
+    assert means[0] == means[1] == 0.6 / 3
