@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.llm.hashing import U, blocks
-from creditlake.llm.texts import stored
+from creditlake.llm.texts import sorted_join, stored
 from creditlake.llm.tokenizing import stretches
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
@@ -116,7 +116,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     one_each = coded.groupBy("code").agg(F.min("word").alias("word")).select("word")
     reduced = one_each.mapInArrow(_neighbours(symbols), "code long, near long")
     others = coded.select(F.col("code").alias("near"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    pairs = reduced.join(others, "near").join(coded, "code")
+    pairs = reduced.join(sorted_join(others), "near").join(sorted_join(coded), "code")
     once = (F.col("code") != F.col("near")) | (F.col("word") < F.col("other"))
     pairs = stored(pairs.filter(once & (F.levenshtein("word", "other", 1) == 1)).select("word", "n", "other", "other_n"), "near-words")
     return pairs.union(pairs.select("other", "other_n", "word", "n"))
@@ -130,7 +130,7 @@ def roots(forms: DataFrame) -> DataFrame:
     steps = stored(forms.select("word", F.col("form").alias("root")), "forms")
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        doubled = steps.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+        doubled = steps.join(sorted_join(further), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
         doubled = stored(doubled, "forms")
         steps = doubled.select("word", "root")
         if doubled.filter("moved").isEmpty():
@@ -147,9 +147,9 @@ def group_variants(words: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("other_n")).alias("less"), F.col("other").alias("word")))
     near = near_words(vocabulary).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     common = -F.col("best.less") >= TIMES * F.col("n")
-    found = vocabulary.join(near, "word", "left").select(
+    found = vocabulary.join(sorted_join(near), "word", "left").select(
         "word", F.when(common, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(common, -F.col("best.less")).alias("form_n")
     )
     found = stored(found, "word-forms")
     last = roots(found.filter("form is not null"))
-    return found.join(last, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(sorted_join(last), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

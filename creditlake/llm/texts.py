@@ -34,6 +34,15 @@ def sent_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
 
 
+def sorted_join(rows: DataFrame) -> DataFrame:
+    """``rows``, marked to be joined by sorting both sides.
+
+    For tables that grow with the corpus: a few MB in compressed files can be many times that in memory,
+    and a table sent to all tasks passes through the driver whole.
+    """
+    return rows.hint("merge")
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: cuts the lineage, survives lost executors."""
     path = new_work_dir(df.sparkSession, purpose)

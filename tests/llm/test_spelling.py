@@ -50,3 +50,10 @@ def test_words_are_counted_in_whole_texts(spark):
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, word string")
     assert dict(map(tuple, spelling.word_counts(docs).collect())) == {"Été": 1, "été": 1, "ÉtÉ": 1, "x": 2, "y": 3, "lorem": 400_000}
     assert spelling.word_counts(docs.limit(0)).count() == 0
+
+
+def test_no_table_of_words_passes_through_the_driver(spark):
+    words = spark.createDataFrame([("letter", 9), ("leter", 3), ("number", 5)], "word string, n long")
+    groups = spelling.group_variants(words)
+    assert {r["word"]: r["root"] for r in groups.collect()} == {"letter": "letter", "leter": "letter", "number": "number"}
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
