@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.llm.hashing import U, WordHasher, blocks, distinct_sequences
-from creditlake.llm.texts import stored
+from creditlake.llm.texts import sorted_join, stored
 
 SHINGLE = 5
 #: Bits of the filters that tell which rows are worth moving; too few for a large corpus let more through, never fewer.
@@ -25,13 +25,13 @@ def row_key(doc_id: Column, text: Column) -> Column:
 
 
 def key_bits(keys: DataFrame, column: str) -> np.ndarray:
-    """A bit for every key in ``column``, gathered as whole words: of fixed size whatever the number of keys."""
+    """A bit for every key in ``column``, gathered as a thousand bitmaps: of fixed size whatever the number of keys."""
     k = F.col(column).bitwiseAND(FILTER_BITS - 1)
-    bit = F.expr("shiftleft(1L, cast(k & 63 as int))")
-    rows = keys.select(k.alias("k")).groupBy(F.shiftright("k", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS >> 6, dtype=np.int64)
-    out[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
-    return out.view(U)
+    page, place = F.shiftright("k", 15).alias("page"), F.col("k").bitwiseAND((1 << 15) - 1)
+    out = np.zeros((FILTER_BITS >> 15, 1 << 12), dtype=np.uint8)
+    for number, bits in keys.select(k.alias("k")).groupBy(page).agg(F.bitmap_construct_agg(place)).collect():
+        out[number] = np.frombuffer(bits, dtype=np.uint8)
+    return out.ravel().view(U)
 
 
 def has_key(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -74,6 +74,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     keys = pairs.select(F.explode(F.array("key_a", "key_b")).alias("row_key"))
     bits = pairs.sparkSession.sparkContext.broadcast(key_bits(keys, "row_key"))
     found = texts.select("row_key", "text").mapInArrow(_wanted(bits), "row_key long, text string")
-    one = pairs.join(found.toDF("key_b", "text_b"), "key_b")
-    both = one.join(found.toDF("key_a", "text_a"), "key_a").select("a", "b", "text_a", "text_b")
+    # Joined by sorting, so that texts are filtered and compared by different tasks, which then hold one Python process each.
+    one = pairs.join(sorted_join(found.toDF("key_b", "text_b")), "key_b")
+    both = one.join(sorted_join(found.toDF("key_a", "text_a")), "key_a").select("a", "b", "text_a", "text_b")
     return stored(both.mapInArrow(_linked(percent), "a long, b long"), "links")
