@@ -1,6 +1,7 @@
 """Incremental runs equal a build from all rows at once, and survive repeats and interruptions."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -75,3 +76,21 @@ def test_an_interrupted_run_is_finished_when_started_again(spark, tmp_path, monk
     assert clients(spark, tmp_path) == {"C1": (1, Decimal(20))}
     runs_stored = spark.read.parquet(str(tmp_path / "audit" / "control_metadata")).filter(F.col("layer") == "gold")
     assert runs_stored.count() == 2
+
+
+def test_stored_rows_are_not_shuffled(spark, tmp_path, monkeypatch, capsys):
+    merged(spark, tmp_path, "a", loan("L1", "C1", 2, 10), loan("L2", "C2", 2, 10))
+    capsys.readouterr()
+    write = incremental.write_bucketed
+    monkeypatch.setattr(incremental, "write_bucketed", lambda df, *args: (df.explain(), write(df, *args)))
+    assert merged(spark, tmp_path, "b", loan("L1", "C2", 3, 20)) == (1, 0, 1, 0, 2)
+    plan = capsys.readouterr().out.splitlines()
+    depths = [re.search("[A-Z*]", line).start() if re.search("[A-Z*]", line) else 0 for line in plan]
+    stored = [i for i, line in enumerate(plan) if "Bucketed: true" in line]
+    assert len(stored) == 2
+    for i in stored:
+        depth = depths[i]
+        for line, d in zip(reversed(plan[:i]), reversed(depths[:i])):
+            if d < depth:
+                assert "Exchange hashpartitioning" not in line
+                depth = d
