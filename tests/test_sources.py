@@ -2,6 +2,7 @@ import datetime as dt
 import decimal
 import io
 import os
+import tracemalloc
 import zipfile
 
 import pytest
@@ -134,3 +135,13 @@ def test_workbook_rows_come_in_bounded_batches():
     frames = list(decode_workbook_batches(_xlsx(header + body, []), "f.xlsx", WB_SCHEMA, batch_rows=10))
     assert [len(f) for f in frames] == [10, 10, 5]
     assert [v for f in frames for v in f["id"]] == [f"P{i}" for i in range(2, 27)]
+
+
+def test_shared_strings_are_held_without_their_xml_tree():
+    content = _xlsx(ROWS, SHARED + [f"S{i}" for i in range(50_000)])
+    tracemalloc.start()
+    try:
+        assert len(decode_workbook(content, "f.xlsx", WB_SCHEMA)) == 2
+        assert tracemalloc.get_traced_memory()[1] < 10_000_000
+    finally:
+        tracemalloc.stop()
