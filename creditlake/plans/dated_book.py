@@ -57,11 +57,21 @@ def client_totals(books: dict[str, DataFrame]) -> DataFrame:
 
 
 def on_business_days(spans: DataFrame, loans: DataFrame) -> DataFrame:
-    """``spans`` repeated for every business day within them, as ``business_day``."""
-    days = loans.select(business_day().alias("business_day")).filter("business_day is not null").distinct()
-    last = F.coalesce(F.date_sub("next_day", 1), days.agg(F.max("business_day")).scalar())
-    every = spans.withColumn("last", last).filter("day <= last").withColumn("business_day", F.explode(F.sequence("day", "last")))
-    return every.join(days, "business_day")
+    """``spans`` repeated for every business day within them, as ``business_day``.
+
+    Each span takes its part of the list of business days, so no other day is made and no row is joined.
+    """
+    days = loans.agg(F.sort_array(F.collect_set(business_day())).alias("days")).withColumn("first", F.get("days", F.lit(0)))
+    days = days.withColumn("end", F.date_add(F.get("days", F.size("days") - 1), 1))
+    # How many business days lie before each day of the calendar.
+    earlier = F.transform(F.sequence("first", "end"), lambda day: F.size(F.filter("days", lambda d: d < day)))
+    book = days.select(F.struct("days", "first", "end", earlier.alias("earlier"))).scalar()
+
+    def place(day: str) -> Column:
+        return F.get(book["earlier"], F.date_diff(F.least(F.col(day), book["end"]), book["first"]))
+
+    placed = spans.withColumn("from", place("day")).withColumn("count", place("next_day") - F.col("from"))
+    return placed.withColumn("business_day", F.explode(F.slice(book["days"], F.col("from") + 1, F.col("count")))).drop("from", "count")
 
 
 def client_exposure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
