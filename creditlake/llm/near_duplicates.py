@@ -7,9 +7,13 @@ union.  No link is lost and no group of copies is ever expanded into pairs:
 2. Two linked sets share one of the first shingles of each in any common order (a fifth of the set
    suffices).  The order puts the corpus's commonest shingles last, so a passage that many documents
    quote brings none of them together.
+   They share the more of them the more are taken: with another twentieth of each set, at least a
+   twentieth of the smaller one.  A document with fewer repeated shingles there links with nothing,
+   so what unrelated texts share by chance is not moved.  Shingles found in the same classes count together.
 3. Every class is compared with one class per shared shingle.  That joins groups of near copies.
-4. Shingles that still hold classes of different components are compared in tiles of shingle and
-   size band, leaving out pairs within a component.
+4. Shingles that still hold classes of different components bring these together.  Where they are few,
+   pairs are counted and must share as many shingles as linked ones do; crowded shingles are compared
+   in tiles of shingle and size band.
 
 A pair is compared by hashed bitmaps first: differing bits bound the differing shingles from below,
 so most pairs fall without their sets; the rest are counted exactly on sorted arrays.
@@ -44,6 +48,8 @@ COUNTED, LEAST_COUNT = 4000, 5
 SKETCH_WORDS = 12
 #: Members with more open shingles than this may meet another member several times.
 MOST_HELD = 256
+#: Members of a shingle whose pairs are all counted.
+FEW = 32
 PERCENT = 80
 
 Batches = Iterator[pa.RecordBatch]
@@ -102,6 +108,16 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mix(shingles + U(len(shingles)))).view(np.int64))
 
 
+def least_size(n):
+    """Size of the smallest set that a set of ``n`` shingles can link with, and the least that they share."""
+    return (4 * n + 4) // 5
+
+
+def first_shared(n):
+    """The least number of shared shingles among the first ones of two linked sets, the smaller one of ``n`` shingles."""
+    return 1 + n // 20
+
+
 def _signatures_with(common) -> Callable[[Batches], Batches]:
     """common: a broadcast array, rarest first."""
 
@@ -111,7 +127,7 @@ def _signatures_with(common) -> Callable[[Batches], Batches]:
         values = common.value[by_value]
 
         def first_tokens(s: np.ndarray) -> np.ndarray:
-            n = len(s) - (4 * len(s) + 4) // 5 + 1
+            n = len(s) - least_size(len(s)) + first_shared(len(s))
             if not len(values):
                 return s[:n]
             k = np.minimum(np.searchsorted(values, s), len(values) - 1)
@@ -141,16 +157,18 @@ def _signatures_with(common) -> Callable[[Batches], Batches]:
     return signatures
 
 
-def _places_with(repeated) -> Callable[[Batches], Batches]:
-    """repeated: a broadcast bit array of shingles."""
+def _places_with(repeated, chosen) -> Callable[[Batches], Batches]:
+    """repeated, chosen: broadcast bit arrays of shingles and of the rows that stand for their classes."""
 
     def places(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in overlap.rows_with(chosen, "row_key")(batches):
             lists = batch.column("tokens")
             sizes = np.asarray(pa.compute.list_value_length(lists))
             row, tokens = np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy()
             place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             keep = overlap.has_key(repeated.value, tokens)
+            enough = np.bincount(row[keep], minlength=len(lists)) >= first_shared(least_size(batch.column("n_shingles").to_numpy()))
+            keep &= enough[row]
             one = batch.select(["class", "n_shingles"]).take(pa.array(row[keep]))
             yield pa.record_batch({"class": one.column(0), "n_shingles": one.column(1), "place": place[keep].astype(np.int32), "token": tokens[keep]})
 
@@ -170,11 +188,27 @@ def _side(classes: DataFrame, name: str, *columns: str) -> DataFrame:
 
 def linked_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (``a``, ``b``) whose sets overlap enough; a stored table."""
+    pairs = stored(pairs, "pairs")
+    named = pairs.sparkSession.sparkContext.broadcast(overlap.key_bits(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class"))
+    classes = classes.select("class", "n_shingles", "bits", "row_key")
+    classes = classes.mapInArrow(overlap.rows_with(named, "class"), classes.schema)
     both = pairs.join(_side(classes, "a", "n_shingles", "bits", "row_key"), "a").join(_side(classes, "b", "n_shingles", "bits", "row_key"), "b")
     ends = both.select("a", F.col("row_key_a").alias("key_a"), "b", F.col("row_key_b").alias("key_b"), "bits_a", "bits_b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("n"))
     return overlap.linked_pairs(ends.mapInArrow(_near_enough, "a long, key_a long, b long, key_b long"), texts, PERCENT)
 
 
+def _meeting_often(members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that meet in shingles with few members, as often as linked ones do."""
+    crowded = stored(members.filter("crowded").groupBy("class").agg(F.sum("weight").alias("elsewhere")), "crowded-classes")
+    few = members.filter("not crowded").join(sent_if_small(crowded), "class", "left").withColumn("elsewhere", F.coalesce("elsewhere", F.lit(0)))
+    one, two = (few.select("token", "weight", *[F.col(c).alias(f"{c}_{x}") for c in ("class", "root", "n_shingles", "elsewhere")]) for x in "ab")
+    smaller, larger = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
+    pairs = one.join(two.drop("weight"), "token").filter((F.col("class_a") < F.col("class_b")) & (F.col("root_a") != F.col("root_b")) & (100 * smaller >= PERCENT * larger))
+    # Crowded shingles that both have may be the same ones.
+    pairs = pairs.groupBy(F.col("class_a").alias("a"), F.col("class_b").alias("b"), smaller.alias("n"), F.least("elsewhere_a", "elsewhere_b").alias("elsewhere")).agg(F.sum("weight").alias("met"))
+    return pairs.filter(F.col("met") + F.col("elsewhere") >= 1 + F.floor(F.col("n") / 20)).select("a", "b")
+
+
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``row_key``, ``n_shingles``, ``root`` (its group; NULL without words) and ``component_id``."""
     spark = docs.sparkSession
@@ -188,32 +222,41 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     classes = stored(
         signatures.filter("class is not null").groupBy("class").agg(
-            F.min("doc_id").alias("least_id"), F.min("row_key").alias("row_key"), F.max("n_shingles").alias("n_shingles"),
+            F.min("doc_id").alias("least_id"), F.min(F.when(F.col("tokens").isNotNull(), F.col("row_key"))).alias("row_key"), F.max("n_shingles").alias("n_shingles"),
             F.first("bits", ignorenulls=True).alias("bits"), F.first("sketch", ignorenulls=True).alias("sketch"),
         ),
         "classes",
     )
     # Most shingles occur in one class only.  Their number alone is moved; where they stand, only for the others.
-    tokens = signatures.filter("tokens is not null")
-    twice = stored(tokens.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n")).filter("n > 1").select("token"), "repeated-shingles")
+    chosen = spark.sparkContext.broadcast(overlap.key_bits(classes, "row_key"))
+    tokens = signatures.filter("tokens is not null").select("row_key", "class", "n_shingles", "tokens")
+    once = tokens.select("row_key", "tokens").mapInArrow(overlap.rows_with(chosen, "row_key"), "row_key long, tokens array<long>")
+    twice = stored(once.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n")).filter("n > 1").select("token"), "repeated-shingles")
     repeated = spark.sparkContext.broadcast(overlap.key_bits(twice, "token"))
-    rows = tokens.select("class", "n_shingles", "tokens").mapInArrow(_places_with(repeated), "class long, n_shingles long, place int, token long")
+    rows = stored(tokens.mapInArrow(_places_with(repeated, chosen), "class long, n_shingles long, place int, token long"), "repeated-places")
     # The member that has the shingle earliest has the fewest shingles of its own: the original rather than an edited copy.
     earliest = F.min(F.struct("place", "class", F.col("n_shingles").alias("size")))
-    rows = stored(rows, "repeated-places")
-    shared = rows.groupBy("token").agg(earliest.alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high"))
-    members = stored(rows.join(shared.filter("low < high").select("token", "pivot.class", "pivot.size").toDF("token", "pivot", "size"), "token").distinct(), "shared-shingles")
+    shared = rows.groupBy("token").agg(
+        earliest.alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"), F.sum("place").alias("places"),
+        F.sum(F.col("class").bitwiseAND((1 << 40) - 1)).alias("members"),
+    ).filter("low < high")
+    # Of shingles with the same members, the earliest one stands for all.
+    alike = shared.groupBy("n", "low", "high", "members").agg(F.min_by(F.struct("token", "pivot"), F.struct("places", "token")).alias("first"), F.count("*").alias("weight"))
+    alike = alike.select("first.token", F.col("first.pivot.class").alias("pivot"), F.col("first.pivot.size").alias("size"), "weight")
+    members = stored(rows.join(alike, "token").distinct(), "shared-shingles")
     like_sized = (100 * F.least("n_shingles", "size") >= PERCENT * F.greatest("n_shingles", "size")) & (F.col("class") != F.col("pivot"))
     stars = members.filter(like_sized).select(F.least("pivot", "class").alias("a"), F.greatest("pivot", "class").alias("b")).distinct()
+    stars = stored(stars, "stars")
     links = linked_pairs(stars, classes, texts)
 
-    placed = members.join(components(links).withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    # Of shingles with the same members, the earliest one stands for all.
-    mixed = placed.groupBy("token").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.sum("place").alias("places"),
-        F.bit_xor(F.xxhash64("class")).alias("members"),
-    ).filter("low < high").groupBy("n", "members").agg(F.min_by("token", F.struct("places", "token")).alias("token"))
-    tiled = stored(placed.join(mixed.select("token"), "token").select("token", "class", "root", "n_shingles", "place"), "open-shingles")
+    tiled = members.join(sent_if_small(components(links).withColumnRenamed("node", "class")), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    tiled = stored(tiled.select("token", "weight", "class", "root", "n_shingles", "place"), "placed-shingles")
+    mixed = tiled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).filter("low < high")
+    mixed = stored(mixed.select("token", (F.col("n") > FEW).alias("crowded")), "mixed-shingles")
+    tiled = stored(tiled.join(sent_if_small(mixed), "token"), "open-shingles")
+    counted = _meeting_often(tiled)
+    # The first shingle that two linked sets share lies in the first fifth of both.
+    tiled = tiled.filter("crowded and 5 * place <= n_shingles")
     held = tiled.groupBy("class").agg(F.collect_list(F.struct("place", "token")).alias("held"))
     tiled = tiled.join(held, "class").join(classes.select("class", "sketch"), "class")
     # The order is the same in all sets, so of two members' shared shingles one is the first in both: there they meet.
@@ -232,9 +275,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     possible = (9 * (F.col("place") + F.col("place_a")) <= most) & (9 * differing <= most)
     new = ~F.arrays_overlap("earlier", "earlier_a")
     pairs = smaller.join(tiled, ["token", "band"]).filter(ordered & (F.col("root_a") != F.col("root")) & possible & new)
-    pairs = pairs.select(F.least("class_a", "class").alias("a"), F.greatest("class_a", "class").alias("b")).distinct()
-    rest = stored(pairs.join(stars, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(linked_pairs(rest, classes, texts))
+    pairs = pairs.select(F.least("class_a", "class").alias("a"), F.greatest("class_a", "class").alias("b")).union(counted).distinct()
+    links = links.union(linked_pairs(pairs.join(stars, ["a", "b"], "left_anti"), classes, texts))
 
     roots = components(links).withColumnRenamed("node", "class")
     named = classes.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))

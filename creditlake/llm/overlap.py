@@ -40,12 +40,12 @@ def has_key(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return ((bits[(k >> U(6)).astype(np.int64)] >> (k & U(63))) & U(1)).astype(bool)
 
 
-def _wanted(bits) -> Callable[[Batches], Batches]:
-    """bits: a broadcast array."""
+def rows_with(bits, column: str) -> Callable[[Batches], Batches]:
+    """Leaves the rows whose ``column`` is among the keys of ``bits``, a broadcast array, and few others."""
 
     def wanted(batches: Batches) -> Batches:
         for batch in batches:
-            yield batch.filter(pa.array(has_key(bits.value, batch.column("row_key").to_numpy())))
+            yield batch.filter(pa.array(has_key(bits.value, batch.column(column).to_numpy())))
 
     return wanted
 
@@ -73,7 +73,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     pairs = stored(pairs, "pairs")
     keys = pairs.select(F.explode(F.array("key_a", "key_b")).alias("row_key"))
     bits = pairs.sparkSession.sparkContext.broadcast(key_bits(keys, "row_key"))
-    found = texts.select("row_key", "text").mapInArrow(_wanted(bits), "row_key long, text string")
+    found = texts.select("row_key", "text").mapInArrow(rows_with(bits, "row_key"), "row_key long, text string")
     # Joined by sorting, so that texts are filtered and compared by different tasks, which then hold one Python process each.
     one = pairs.join(sorted_join(found.toDF("key_b", "text_b")), "key_b")
     both = one.join(sorted_join(found.toDF("key_a", "text_a")), "key_a").select("a", "b", "text_a", "text_b")
