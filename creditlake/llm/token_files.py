@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from creditlake.llm.hashing import blocks
 from creditlake.llm.texts import documents, stored
-from creditlake.llm.tokenizing import Pieces, read_local
+from creditlake.llm.tokenizing import read_local, shared_pieces
 from creditlake.workspace import new_work_dir
 
 EVERY = 512
@@ -94,6 +94,17 @@ class EliasFano:
         return cls(n, low_bits, np.frombuffer(data, np.uint8, a, 40), np.frombuffer(data, np.uint8, b, 40 + a), np.frombuffer(data, "<u8", offset=40 + a + b))
 
 
+def id_type(tokenizer) -> str:
+    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def packed(tokenizer, ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """Every piece's ids as a file holds them."""
+    ids = ids.astype(id_type(tokenizer))
+    data, cuts = ids.tobytes(), (starts * ids.itemsize).tolist()
+    return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = END) -> DataFrame:
     """Writes the files and returns the stored table of them: ``part, path, n_docs, n_ids``."""
     model = docs.sparkSession.sparkContext.broadcast(read_local(tokenizer))
@@ -103,17 +114,17 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = E
         ends, ids, nulls, total, out = [], [], 0, 0, None
         for block in blocks(batches, "text"):
             if out is None:
-                pieces = Pieces(model.value, lambda x: np.array(x, dtype=kind).tobytes())
-                kind = "<u2" if pieces.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+                pieces = shared_pieces(model.value, packed)
+                kind = id_type(pieces.tokenizer)
                 last, width = np.array([end], dtype=kind).tobytes(), np.dtype(kind).itemsize
                 files, base = pa.fs.FileSystem.from_uri(folder)
                 files.create_dir(base)
                 path = f"{base}/part-{task.partitionId():06d}-{task.taskAttemptId()}.ids"
                 out = files.open_output_stream(path)
             sizes = []
-            for text in block.column("text").to_pylist():
+            for stretches in pieces.each(block.column("text").fill_null("").to_pylist()):
                 size = len(last)
-                for values in pieces.each(text or ""):
+                for values in stretches:
                     size += out.write(b"".join(values))
                 out.write(last)
                 sizes.append(size // width)
