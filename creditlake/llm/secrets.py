@@ -18,7 +18,7 @@ from re import _constants, _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm.texts import documents, stored, whole_text
+from creditlake.llm.texts import documents, sent_if_small, stored, whole_text
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,7 @@ def _spans(rule: Rule, order: int) -> Column:
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` as column ``row``, its ``text``, and ``spans``: start, rank, end and kind, in order."""
     texts = docs.select(F.struct("*").alias("row"), whole_text(docs["text"]).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    left = candidates(texts, rules)
+    left = sent_if_small(stored(candidates(texts, rules), "secret-candidates"))
     joined = texts.join(left, "text_key", "left")
     spans = []
     for order, rule in enumerate(rules):
